@@ -574,6 +574,89 @@ WHERE r.rn = 1 AND r.value IS NOT NULL AND NOT isinf(r.value) AND r.value >= 0
 }
 ORACLES["research_refresh"] = ORACLES["rsi_strategy_backtest"]
 
+# Request dates: ISO strings or the default; tickers trimmed, upper-cased, sorted.
+REQUESTS = [
+    (
+        "req_parsed",
+        """  SELECT request_id,
+         CASE WHEN start_date IS NULL THEN DATE '2025-10-01'
+              WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS s,
+         CASE WHEN end_date IS NULL THEN DATE '2025-10-24'
+              WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS e,
+         CASE WHEN tickers IS NOT NULL THEN list_sort(list_distinct(list_filter(
+              list_transform(tickers, lambda t: upper(regexp_replace(t, '^\s+|\s+$', '', 'g'))),
+              lambda t: t IS NOT NULL AND t <> ''))) END AS tk
+  FROM price_requests""",
+    ),
+    (
+        "validated",
+        """  SELECT request_id,
+         CASE WHEN s IS NULL OR e IS NULL THEN 'bad_date' WHEN s >= e THEN 'empty_range' ELSE 'ok' END AS status,
+         CASE WHEN s IS NOT NULL AND e IS NOT NULL THEN s END AS s,
+         CASE WHEN s IS NOT NULL AND e IS NOT NULL THEN e END AS e,
+         tk
+  FROM req_parsed""",
+    ),
+]
+
+ORACLES["price_request_validation"] = _with(
+    REQUESTS
+    + [
+        ("named", "  SELECT request_id, unnest(tk) AS ticker FROM validated WHERE tk IS NOT NULL"),
+        (
+            "unknown",
+            """  SELECT request_id, count(*) AS n FROM named
+  WHERE ticker NOT IN (SELECT DISTINCT ticker FROM bars) GROUP BY request_id""",
+        ),
+    ],
+    """SELECT v.request_id, v.status, v.s AS start, v.e AS "end", v.tk AS tickers,
+       CAST(coalesce(u.n, 0) AS INTEGER) AS n_unknown
+FROM validated v LEFT JOIN unknown u ON u.request_id = v.request_id""",
+)
+
+ORACLES["price_request_histories"] = _with(
+    CLOSES
+    + MEMBERS
+    + REQUESTS
+    + [
+        ("req", "  SELECT request_id, s, e, tk FROM validated WHERE status = 'ok'"),
+        (
+            "req_t",
+            """  SELECT request_id, s, e, unnest(tk) AS ticker FROM req WHERE tk IS NOT NULL
+  UNION ALL
+  SELECT r.request_id, r.s, r.e, u.ticker FROM req r CROSS JOIN universe u WHERE r.tk IS NULL""",
+        ),
+        (
+            "px",
+            """  SELECT t.request_id, c.ticker, c.date, c.close
+  FROM req_t t JOIN closes c ON c.ticker = t.ticker AND c.date >= t.s AND c.date < t.e""",
+        ),
+        ("rcal", "  SELECT DISTINCT request_id, date FROM px"),
+        ("rtk", "  SELECT DISTINCT request_id, ticker FROM px"),
+    ],
+    """SELECT k.request_id, k.ticker, c.date, p.close
+FROM rtk k JOIN rcal c ON c.request_id = k.request_id
+LEFT JOIN px p ON p.request_id = k.request_id AND p.ticker = k.ticker AND p.date = c.date""",
+)
+
+ORACLES["ticker_close_history"] = _with(
+    CLOSES
+    + MEMBERS
+    + [
+        (
+            "hpx",
+            """  SELECT ticker, date, close FROM closes
+  WHERE ticker IN (SELECT ticker FROM universe) AND date >= DATE '2025-10-01' AND date < DATE '2025-10-24'""",
+        ),
+        ("hcal", "  SELECT DISTINCT date FROM hpx"),
+        ("htk", "  SELECT DISTINCT ticker FROM hpx"),
+    ],
+    """SELECT t.ticker, c.date, p.close FROM htk t CROSS JOIN hcal c
+LEFT JOIN hpx p ON p.ticker = t.ticker AND p.date = c.date""",
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Map of query name to its DuckDB statement."""

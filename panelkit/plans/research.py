@@ -27,6 +27,7 @@ from panelkit.operators import backtest as bt
 from panelkit.operators import indicators, panel, performance, returns, study
 from panelkit.sources import bars as bars_source
 from panelkit.sources import members
+from panelkit.sources import requests as price_requests
 from panelkit.sources.store import Store
 
 # Defaults of the universe history load: full range (end exclusive) and the
@@ -292,6 +293,29 @@ def wide_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.long_to_wide(dense, tickers).orderBy("date")
 
 
+def ticker_close_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close panel for a caller's tickers on its own calendar; here the defaults."""
+    r = Research(spark, data_dir)
+    return price_requests.ticker_history(r.closes(), r.universe(), None, HISTORY_START, HISTORY_END)
+
+
+def price_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and normalised tickers and range of every stored request."""
+    r = Research(spark, data_dir)
+    known = r.bars().select("ticker")
+    return price_requests.validate_requests(r.requests(), known, HISTORY_START, HISTORY_END)
+
+
+def price_request_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every valid request with its panel, reusing stored snapshots."""
+    r = Research(spark, data_dir)
+    validated = price_requests.validate_requests(
+        r.requests(), r.bars().select("ticker"), HISTORY_START, HISTORY_END
+    )
+    source = {"bars": r.path("bars"), "pages": r.path("member_pages"), "requests": r.path("price_requests")}
+    return price_requests.serve_requests(r.store, source, validated, r.closes(), r.universe())
+
+
 # ---------------------------------------------------------------------------
 # Return features
 
