@@ -586,7 +586,7 @@ REQUESTS = [
               WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS e,
          CASE WHEN tickers IS NOT NULL THEN list_sort(list_distinct(list_filter(
-              list_transform(tickers, lambda t: upper(regexp_replace(t, '^\s+|\s+$', '', 'g'))),
+              list_transform(tickers, lambda t: upper(regexp_replace(t, '^\\s+|\\s+$', '', 'g'))),
               lambda t: t IS NOT NULL AND t <> ''))) END AS tk
   FROM price_requests""",
     ),

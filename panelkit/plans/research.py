@@ -26,9 +26,10 @@ from panelkit.functions.columns import fixed_bins, threshold_signal
 from panelkit.operators import backtest as bt
 from panelkit.operators import indicators, panel, performance, returns, study
 from panelkit.sources import bars as bars_source
+from panelkit.sources import csv_panel
 from panelkit.sources import members
 from panelkit.sources import requests as price_requests
-from panelkit.sources.store import Store
+from panelkit.sources.store import Store, new_attempt_id
 
 # Defaults of the universe history load: full range (end exclusive) and the
 # minimum number of prices a ticker needs.
@@ -76,8 +77,33 @@ class Research:
     def specs(self) -> DataFrame:
         return self.spark.read.parquet(self.path("strategy_specs"))
 
+    def cells(self) -> DataFrame:
+        """Resolved bar cells with a quarantine reason, stored once per feed.
+
+        Files are sorted by field, so the row-group statistics let a reader of
+        one field skip the others through the pushed-down filter.
+        """
+        return self.store.snapshot(
+            "resolved_cells",
+            {"bars": self.path("bars")},
+            lambda: bars_source.classify_cells(self.bars()).sortWithinPartitions(
+                "field", "ticker", "trade_date"
+            ),
+        )
+
     def closes(self, field: str = "Close") -> DataFrame:
-        return bars_source.current_closes(self.bars(), field)
+        """Current present values of ``field`` per ticker and day."""
+        return bars_source.closes_from_cells(self.cells(), field)
+
+    def ingest(self) -> tuple[DataFrame, DataFrame]:
+        """Stored clean bars table and quarantine, both from the resolved cells."""
+        args = {"bars": self.path("bars")}
+        cells = self.cells()
+        quarantine = self.store.snapshot(
+            "bars_quarantine", args, lambda: bars_source.quarantined_cells(cells)
+        )
+        clean = self.store.snapshot("clean_bars", args, lambda: bars_source.clean_cells(cells))
+        return clean, quarantine
 
     def universe(self) -> DataFrame:
         return members.current_universe(self.pages())
@@ -210,11 +236,8 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve deliveries, quarantine unusable cells and store the clean table."""
-    r = Research(spark, data_dir)
-    clean, quarantine = bars_source.ingest_bars(r.bars())
-    args = {"bars": r.path("bars")}
-    r.store.write_once("bars_quarantine", args, quarantine)
-    return r.store.snapshot("clean_bars", args, lambda: clean)
+    clean, _ = Research(spark, data_dir).ingest()
+    return clean
 
 
 def member_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +339,27 @@ def price_request_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_requests.serve_requests(r.store, source, validated, r.closes(), r.universe())
 
 
+def wide_csv_snapshot(r: Research) -> str:
+    """Path of the stored wide CSV of the default universe panel, written once."""
+    args = r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close")
+    folder = r.store.folder("close_csv", args)
+    path = r.store.complete_attempt(folder)
+    if path is None:
+        path = f"{folder}/{new_attempt_id()}"
+        dense = r.universe_panel().select("ticker", "date", "close")
+        tickers = [row.ticker for row in dense.select("ticker").distinct().orderBy("ticker").collect()]
+        csv_panel.write_wide_csv(dense, path, tickers)
+    return path
+
+
+def csv_price_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the universe close panel as a wide CSV snapshot and read it back wide."""
+    path = wide_csv_snapshot(Research(spark, data_dir))
+    names = csv_panel.read_header(spark, path)
+    wide = spark.read.schema(csv_panel.wide_schema(names)).option("header", True).csv(path)
+    return wide.drop(csv_panel.CORRUPT_COLUMN)
+
+
 # ---------------------------------------------------------------------------
 # Return features
 
@@ -641,10 +685,7 @@ def research_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps whose outputs are complete and resumes with the first missing one.
     """
     r = Research(spark, data_dir)
-    clean, quarantine = bars_source.ingest_bars(r.bars())
-    args = {"bars": r.path("bars")}
-    r.store.write_once("bars_quarantine", args, quarantine)
-    r.store.snapshot("clean_bars", args, lambda: clean)
+    r.ingest()
     r.universe_panel()
     r.features()
     r.rsi_table()

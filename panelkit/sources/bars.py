@@ -5,9 +5,10 @@ several deliveries (batches); the current row is the one received last, ties
 going to the larger ``batch_id``. NULL and NaN both mean missing, and a
 current missing value hides any older price.
 
-Resolution is a ``groupBy`` on the cell with ``max(struct(received_at,
-batch_id, value))``: a declarative aggregate, so Spark combines map-side
-before the shuffle. That matters for the benchmark fund, which is re-delivered
+Resolution is a ``groupBy`` on the cell with ``max_by`` over a fixed-width
+delivery order (arrival microseconds and batch packed into one
+``decimal(38,0)``), so Spark runs a hash aggregate and combines map-side
+before the shuffle; a struct-valued maximum would force a sort of all rows. That matters for the benchmark fund, which is re-delivered
 with every batch and carries a large share of all rows, but whose copies
 collapse per cell in the partial aggregate.
 """
@@ -64,6 +65,34 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Offsets of the delivery order: batch ids shifted to be non-negative, and
+# the arrival scaled past any shifted batch id.
+_BATCH_SHIFT = 2**63
+_ARRIVAL_SCALE = 10**20
+
+
+def delivery_order(received: str = "received_at", batch: str = "batch_id") -> F.Column:
+    """Total order of deliveries: later arrival first, then larger batch.
+
+    ``micros(received) * 1e20 + (batch + 2**63)`` as ``decimal(38,0)``; arrival
+    microseconds need 17 digits, so the value stays within 38 digits.
+    """
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {received})")
+    dec = "decimal(38,0)"
+    return micros.cast(dec) * F.lit(str(_ARRIVAL_SCALE)).cast(dec) + (
+        F.col(batch).cast(dec) + F.lit(str(_BATCH_SHIFT)).cast(dec)
+    )
+
+
+def _current_aggs() -> list[F.Column]:
+    order = delivery_order()
+    return [
+        F.max_by(missing_to_null("value"), order).alias("value"),
+        F.max_by(F.col("batch_id"), order).alias("batch_id"),
+        F.max_by(F.col("received_at"), order).alias("received_at"),
+    ]
+
+
 def current_values(bars: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """One row per cell with the value, batch and arrival of its current row.
 
@@ -71,16 +100,7 @@ def current_values(bars: DataFrame, fields: Iterable[str] | None = None) -> Data
     """
     if fields is not None:
         bars = bars.filter(F.col("field").isin(list(fields)))
-    latest = bars.groupBy(*CELL).agg(
-        F.max(
-            F.struct(
-                F.col("received_at"),
-                F.col("batch_id"),
-                missing_to_null("value").alias("value"),
-            )
-        ).alias("cur")
-    )
-    return latest.select(*CELL, "cur.value", "cur.batch_id", "cur.received_at")
+    return bars.groupBy(*CELL).agg(*_current_aggs())
 
 
 def current_closes(bars: DataFrame, field: str = "Close") -> DataFrame:
@@ -97,20 +117,7 @@ def current_closes(bars: DataFrame, field: str = "Close") -> DataFrame:
 def resolve_cells(bars: DataFrame) -> DataFrame:
     """Current row of every cell plus the number of distinct deliveries seen."""
     return bars.groupBy(*CELL).agg(
-        F.max(
-            F.struct(
-                F.col("received_at"),
-                F.col("batch_id"),
-                missing_to_null("value").alias("value"),
-            )
-        ).alias("cur"),
-        F.countDistinct("batch_id").alias("n_deliveries"),
-    ).select(
-        *CELL,
-        "cur.value",
-        "cur.batch_id",
-        "cur.received_at",
-        "n_deliveries",
+        *_current_aggs(), F.countDistinct("batch_id").alias("n_deliveries")
     )
 
 
@@ -124,18 +131,39 @@ def _quarantine_reason() -> F.Column:
     )
 
 
-def ingest_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split resolved cells into a clean table and a quarantine with reasons.
+def classify_cells(bars: DataFrame) -> DataFrame:
+    """Resolved cells with ``reason``: NULL when usable, else why not.
 
-    Clean rows: current value present, finite and not negative (zero kept).
-    Quarantine: the same columns plus ``reason`` in ``null_key``, ``missing``,
-    ``infinite`` or ``negative``.
+    ``reason`` is ``null_key``, ``missing``, ``infinite`` or ``negative``.
     """
     validate_bars_schema(bars)
-    cells = resolve_cells(bars).withColumn("reason", _quarantine_reason())
-    clean = cells.filter(F.col("reason").isNull()).drop("reason")
-    quarantine = cells.filter(F.col("reason").isNotNull())
-    return clean, quarantine
+    return resolve_cells(bars).withColumn("reason", _quarantine_reason())
+
+
+CLEAN_COLUMNS = [*CELL, "value", "batch_id", "received_at", "n_deliveries"]
+
+
+def clean_cells(cells: DataFrame) -> DataFrame:
+    """Usable cells: current value present, finite and not negative (zero kept)."""
+    return cells.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+
+
+def quarantined_cells(cells: DataFrame) -> DataFrame:
+    """Unusable cells with their reason."""
+    return cells.filter(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
+
+
+def closes_from_cells(cells: DataFrame, field: str = "Close") -> DataFrame:
+    """Current present values of one field from resolved cells."""
+    return cells.filter((F.col("field") == field) & F.col("value").isNotNull()).select(
+        "ticker", F.col("trade_date").alias("date"), F.col("value").alias("close")
+    )
+
+
+def ingest_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split resolved cells into a clean table and a quarantine with reasons."""
+    cells = classify_cells(bars)
+    return clean_cells(cells), quarantined_cells(cells)
 
 
 def bar_quality(bars: DataFrame) -> DataFrame:
@@ -157,7 +185,7 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         F.countDistinct(F.struct(F.col("value").isNull().alias("m"), F.col("value").alias("v"))).alias(
             "n_values"
         ),
-        F.max(F.struct("received_at", "batch_id", "value")).alias("cur"),
+        F.max_by(F.col("value"), delivery_order()).alias("cur_value"),
         F.sum(F.when(late, 1).otherwise(0)).alias("n_late"),
     )
     return cells.groupBy("ticker").agg(
@@ -165,8 +193,8 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         (F.sum("n_rows") - F.sum("n_distinct")).cast("bigint").alias("n_repeats"),
         F.count(F.lit(1)).cast("bigint").alias("n_cells"),
         F.sum(F.when(F.col("n_values") >= 2, 1).otherwise(0)).cast("bigint").alias("n_revised"),
-        F.sum(F.when(F.col("cur.value").isNull(), 1).otherwise(0)).cast("bigint").alias("n_missing"),
-        F.sum(F.when((F.col("field") == "Close") & (F.col("cur.value") == 0), 1).otherwise(0))
+        F.sum(F.when(F.col("cur_value").isNull(), 1).otherwise(0)).cast("bigint").alias("n_missing"),
+        F.sum(F.when((F.col("field") == "Close") & (F.col("cur_value") == 0), 1).otherwise(0))
         .cast("bigint")
         .alias("n_zero_close"),
         F.sum("n_late").cast("bigint").alias("n_late"),

@@ -134,3 +134,57 @@ class Store:
             path = f"{folder}/{new_attempt_id()}"
             df.write.mode("errorifexists").parquet(path)
         return path
+
+
+class VersionedTable:
+    """A stored table kept current by copy-on-write versions.
+
+    Each applied run writes the whole new state to ``<root>/v<seq>-<run>-<attempt>/``;
+    a version counts once its ``_SUCCESS`` marker exists, and the highest
+    complete version is current. The run ids of complete versions are the
+    applied-runs record, so re-applying a run is detected and skipped, and a
+    restart resumes after the last complete version. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs = FileSystem(spark)
+
+    def versions(self) -> list[tuple[int, str, str]]:
+        """Complete versions as ``(seq, run_id, path)`` in order."""
+        out = []
+        for name in self.fs.list_dirs(self.root):
+            parts = name[1:].split("-")
+            if not name.startswith("v") or len(parts) != 3:
+                continue
+            seq, run_id, _ = parts
+            path = f"{self.root}/{name}"
+            if seq.isdigit() and self.fs.exists(f"{path}/_SUCCESS"):
+                out.append((int(seq), run_id, path))
+        return sorted(out)
+
+    def applied(self) -> set[str]:
+        return {run_id for _, run_id, _ in self.versions()}
+
+    def current(self) -> DataFrame | None:
+        versions = self.versions()
+        return self.spark.read.parquet(versions[-1][2]) if versions else None
+
+    def latest_run(self) -> str | None:
+        versions = self.versions()
+        return versions[-1][1] if versions else None
+
+    def of_run(self, run_id: str) -> DataFrame | None:
+        """The latest complete version written for ``run_id``."""
+        paths = [path for _, rid, path in self.versions() if rid == run_id]
+        return self.spark.read.parquet(paths[-1]) if paths else None
+
+    def commit(self, df: DataFrame, run_id: str) -> str:
+        if "-" in run_id or "/" in run_id:
+            raise ValueError("run ids may not contain '-' or '/'")
+        versions = self.versions()
+        seq = versions[-1][0] + 1 if versions else 1
+        path = f"{self.root}/v{seq:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
