@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import fixed_bins, threshold_signal
 from panelkit.operators import backtest as bt
-from panelkit.operators import indicators, panel, performance, returns, study
+from panelkit.operators import indicators, panel, performance, returns, study, udf
 from panelkit.sources import bars as bars_source
 from panelkit.sources import csv_panel
 from panelkit.sources import members
@@ -540,6 +540,20 @@ def custom_strategy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.custom_positions(df, deep_oversold).select("ticker", "date", "rsi", "position")
 
 
+def grouped_user_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's series function per ticker, aligned back to every feature row.
+
+    Here the function is a five-row mean of the trailing return that omits its
+    warm-up rows, which come back NULL.
+    """
+    feats = Research(spark, data_dir).features().select("ticker", "date", "ret_1d", "fwd_ret_1d")
+
+    def five_row_mean(series):
+        return series.rolling(5).mean().dropna()
+
+    return udf.grouped_transform(feats, "ticker", "date", ["ret_1d"], five_row_mean, suffix="_mean5")
+
+
 def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
     """Daily returns of every stored strategy spec, long by strategy_id."""
     specs = r.specs().select("strategy_id", "name", "rsi_window", "buy_below")
