@@ -106,7 +106,17 @@ class Research:
         return clean, quarantine
 
     def universe(self) -> DataFrame:
-        return members.current_universe(self.pages())
+        """Current member universe, stored once per pages table.
+
+        A small dimension (one row per listed symbol) that many jobs join
+        against; storing it parses the pages once, and the stored size lets
+        Spark's size estimate decide whether a join broadcasts it.
+        """
+        return self.store.snapshot(
+            "universe",
+            {"pages": self.path("member_pages")},
+            lambda: members.current_universe(self.pages()),
+        )
 
     # ---- universe panel ------------------------------------------------
 

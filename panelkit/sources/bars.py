@@ -7,10 +7,14 @@ current missing value hides any older price.
 
 Resolution is a ``groupBy`` on the cell with ``max_by`` over a fixed-width
 delivery order (arrival microseconds and batch packed into one
-``decimal(38,0)``), so Spark runs a hash aggregate and combines map-side
-before the shuffle; a struct-valued maximum would force a sort of all rows. That matters for the benchmark fund, which is re-delivered
-with every batch and carries a large share of all rows, but whose copies
-collapse per cell in the partial aggregate.
+``decimal(38,0)``, computed once per row), so Spark runs a hash aggregate; a
+struct-valued maximum would force a sort of all rows. Current values alone
+combine map-side before the shuffle, which collapses a cell that is
+re-delivered with every batch (the benchmark fund carries a large share of all
+rows). The full resolution also counts distinct batches per cell, which no
+partial aggregate can shrink below one row per delivery, so it hash-partitions
+the rows by cell once and runs both aggregation levels inside that partitioning
+instead of shuffling twice.
 """
 
 from __future__ import annotations
@@ -84,10 +88,16 @@ def delivery_order(received: str = "received_at", batch: str = "batch_id") -> F.
     )
 
 
+def _with_order(bars: DataFrame) -> DataFrame:
+    """``bars`` with the delivery order in ``_order`` and missing values as NULL."""
+    return bars.withColumn("value", missing_to_null("value")).withColumn("_order", delivery_order())
+
+
 def _current_aggs() -> list[F.Column]:
-    order = delivery_order()
+    """Aggregates over :func:`_with_order` rows picking the current delivery."""
+    order = F.col("_order")
     return [
-        F.max_by(missing_to_null("value"), order).alias("value"),
+        F.max_by(F.col("value"), order).alias("value"),
         F.max_by(F.col("batch_id"), order).alias("batch_id"),
         F.max_by(F.col("received_at"), order).alias("received_at"),
     ]
@@ -100,7 +110,7 @@ def current_values(bars: DataFrame, fields: Iterable[str] | None = None) -> Data
     """
     if fields is not None:
         bars = bars.filter(F.col("field").isin(list(fields)))
-    return bars.groupBy(*CELL).agg(*_current_aggs())
+    return _with_order(bars).groupBy(*CELL).agg(*_current_aggs())
 
 
 def current_closes(bars: DataFrame, field: str = "Close") -> DataFrame:
@@ -115,9 +125,15 @@ def current_closes(bars: DataFrame, field: str = "Close") -> DataFrame:
 
 
 def resolve_cells(bars: DataFrame) -> DataFrame:
-    """Current row of every cell plus the number of distinct deliveries seen."""
-    return bars.groupBy(*CELL).agg(
-        *_current_aggs(), F.countDistinct("batch_id").alias("n_deliveries")
+    """Current row of every cell plus the number of distinct deliveries seen.
+
+    One shuffle: rows are hash-partitioned by cell, and the distinct-batch
+    count and the current row are both computed within that partitioning.
+    """
+    return (
+        _with_order(bars.repartition(*CELL))
+        .groupBy(*CELL)
+        .agg(*_current_aggs(), F.countDistinct("batch_id").alias("n_deliveries"))
     )
 
 
@@ -170,10 +186,13 @@ def bar_quality(bars: DataFrame) -> DataFrame:
     """Per-ticker data quality of the raw feed.
 
     Rows equal in ``(batch_id, field, ticker, trade_date)`` are copies, so a
-    distinct row is a distinct delivery of a cell.
+    distinct row is a distinct delivery of a cell. Rows are hash-partitioned by
+    cell once; the per-delivery and per-cell levels run inside that
+    partitioning, and only the per-ticker level (partially combined) shuffles
+    again.
     """
     value = missing_to_null("value")
-    deliveries = bars.groupBy(*CELL, "batch_id").agg(
+    deliveries = bars.repartition(*CELL).groupBy(*CELL, "batch_id").agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.max("received_at").alias("received_at"),
         F.max(value).alias("value"),

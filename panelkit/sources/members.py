@@ -83,9 +83,15 @@ def parse_member_table(pages: DataFrame) -> DataFrame:
 
 
 def member_symbols(pages: DataFrame) -> DataFrame:
-    """One row per ``(page_id, ticker)`` listed in a page's member table."""
+    """One row per ``(page_id, ticker)`` listed in a page's member table.
+
+    ``explode_outer`` plus a NULL filter rather than ``explode``: the optimizer
+    turns an inner explode into a ``size(symbols) > 0`` filter pushed below the
+    parse, which would run the whole table extraction again inside the filter.
+    """
     parsed = parse_member_table(pages.select("page_id", "html"))
-    return parsed.select("page_id", F.explode("symbols").alias("ticker"))
+    exploded = parsed.select("page_id", F.explode_outer("symbols").alias("ticker"))
+    return exploded.filter(F.col("ticker").isNotNull())
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
