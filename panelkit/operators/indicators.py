@@ -7,9 +7,12 @@ returns join neither side, and each side is NULL until it has ``window``
 values. ``rsi = 100 - 100 / (1 + gain / |loss|)``.
 
 Because the values may be arbitrarily old, a ticker's history is never cut by
-date. Both windows are keyed by ticker, so one hash exchange on ``ticker``
-serves the ``(ticker, sign)`` window and the running ``ticker`` window; the
-input coming from the return features is already partitioned that way.
+date. Both windows are keyed by ticker: the rows are hash-partitioned by
+``ticker`` once, which satisfies the ``(ticker, sign)`` window and the running
+``ticker`` window alike (left to itself, Spark would partition the first by
+``(ticker, sign)`` and shuffle again for the second). A ticker's rows are
+bounded by the calendar length, so no window partition grows with the number
+of tickers.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ def signed_rolling_means(
     if not windows or any(w <= 0 for w in windows):
         raise ValueError("windows must be positive integers")
     r = F.col(ret_col)
-    with_sign = features.withColumn("_sign", F.signum(r))
+    with_sign = features.repartition("ticker").withColumn("_sign", F.signum(r))
     w_sign = Window.partitionBy("ticker", "_sign").orderBy(order_col)
     means = with_sign.select(
         "*", *[_signed_mean(r, w, w_sign).alias(f"_m{w}") for w in windows]
