@@ -80,15 +80,20 @@ class Research:
     def cells(self) -> DataFrame:
         """Resolved bar cells with a quarantine reason, stored once per feed.
 
-        Files are sorted by field, so the row-group statistics let a reader of
-        one field skip the others through the pushed-down filter.
+        One write holds the whole ingest: the table is partitioned by
+        ``usable`` (no quarantine reason), so the clean bars table and the
+        quarantine are its two partitions and a reader of either lists only
+        its own folder. Files are sorted by field, so the row-group statistics
+        let a reader of one field skip the others through the pushed-down
+        filter.
         """
         return self.store.snapshot(
             "resolved_cells",
             {"bars": self.path("bars")},
-            lambda: bars_source.classify_cells(self.bars()).sortWithinPartitions(
-                "field", "ticker", "trade_date"
-            ),
+            lambda: bars_source.classify_cells(self.bars())
+            .withColumn("usable", F.col("reason").isNull())
+            .sortWithinPartitions("field", "ticker", "trade_date"),
+            partition_by=["usable"],
         )
 
     def closes(self, field: str = "Close") -> DataFrame:
@@ -96,13 +101,12 @@ class Research:
         return bars_source.closes_from_cells(self.cells(), field)
 
     def ingest(self) -> tuple[DataFrame, DataFrame]:
-        """Stored clean bars table and quarantine, both from the resolved cells."""
-        args = {"bars": self.path("bars")}
+        """Stored clean bars table and quarantine: the partitions of the resolved cells."""
         cells = self.cells()
-        quarantine = self.store.snapshot(
-            "bars_quarantine", args, lambda: bars_source.quarantined_cells(cells)
-        )
-        clean = self.store.snapshot("clean_bars", args, lambda: bars_source.clean_cells(cells))
+        # Partition values come back as strings; the cast reads them as flags.
+        usable = F.col("usable").cast("boolean")
+        clean = bars_source.clean_cells(cells.filter(usable))
+        quarantine = bars_source.quarantined_cells(cells.filter(~usable))
         return clean, quarantine
 
     def universe(self) -> DataFrame:
