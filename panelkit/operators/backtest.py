@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import threshold_signal
@@ -92,3 +92,32 @@ def side_by_side_curves(curves: DataFrame, left: str, right: str) -> DataFrame:
     a = curves.filter(F.col("series") == left).select("date", F.col("growth").alias("left_growth"))
     b = curves.filter(F.col("series") == right).select("date", F.col("growth").alias("right_growth"))
     return a.join(b, "date", "left")
+
+
+def position_turnover(positions: DataFrame) -> DataFrame:
+    """Position changes per calendar year over ``(ticker, date, position)`` rows.
+
+    A ticker's first row compares with flat, so holding on it is an entry.
+    Returns ``(year, n_rows, n_held, n_entries, n_exits, turnover)`` where
+    ``turnover = (n_entries + n_exits) / n_rows``. The change flags come from
+    one window per ticker; the yearly counts combine map-side.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    pos = F.col("position")
+    prev = F.coalesce(F.lag(pos).over(w), F.lit(0))
+    flagged = positions.select(
+        "date",
+        pos.alias("position"),
+        F.when(pos > prev, 1).otherwise(0).alias("entry"),
+        F.when(pos < prev, 1).otherwise(0).alias("exit"),
+    )
+    counts = flagged.groupBy(F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.sum("position").cast("bigint").alias("n_held"),
+        F.sum("entry").cast("bigint").alias("n_entries"),
+        F.sum("exit").cast("bigint").alias("n_exits"),
+    )
+    return counts.withColumn(
+        "turnover", (F.col("n_entries") + F.col("n_exits")) / F.col("n_rows")
+    )
+

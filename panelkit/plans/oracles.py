@@ -428,10 +428,72 @@ WHERE b.series = 'benchmark'""",
         """SELECT CAST(year(date) AS INTEGER) AS year, (product(1 + bench) - 1) * 100 AS benchmark_pct,
        (product(1 + strat) - 1) * 100 AS strategy_pct FROM sdaily GROUP BY 1""",
     ),
+    "strategy_drawdowns": _with(
+        STRATEGY
+        + [
+            (
+                "sdd",
+                """  SELECT series, date,
+         growth / max(growth) OVER (PARTITION BY series ORDER BY date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+  FROM scurve""",
+            ),
+            ("sworst", "  SELECT series, count(*) AS n_days, min(dd) AS mdd FROM sdd GROUP BY series"),
+            (
+                "strough",
+                """  SELECT w.series, w.n_days, w.mdd, min(d.date) AS trough_date
+  FROM sworst w JOIN sdd d ON d.series = w.series AND d.dd = w.mdd
+  GROUP BY w.series, w.n_days, w.mdd""",
+            ),
+        ],
+        """SELECT t.series, t.n_days, t.mdd * 100 AS max_drawdown_pct,
+       (SELECT max(d.date) FROM sdd d WHERE d.series = t.series AND d.dd = 0 AND d.date <= t.trough_date) AS peak_date,
+       t.trough_date
+FROM strough t""",
+    ),
+    "strategy_turnover": _with(
+        RSI
+        + [
+            (
+                "tpos",
+                """  SELECT ticker, date, CASE WHEN rsi < 30 THEN 1 ELSE 0 END AS p,
+         coalesce(lag(CASE WHEN rsi < 30 THEN 1 ELSE 0 END) OVER (PARTITION BY ticker ORDER BY date), 0) AS q
+  FROM rsi""",
+            )
+        ],
+        """SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows, sum(p) AS n_held,
+       sum(CASE WHEN p > q THEN 1 ELSE 0 END) AS n_entries, sum(CASE WHEN p < q THEN 1 ELSE 0 END) AS n_exits,
+       (sum(CASE WHEN p > q THEN 1 ELSE 0 END) + sum(CASE WHEN p < q THEN 1 ELSE 0 END)) / count(*) AS turnover
+FROM tpos GROUP BY 1""",
+    ),
     "strategy_grid_backtest": _with(
         GRID + [("gm", _metrics("grid_curve", "strategy_id"))],
         _metric_cols("g.strategy_id, s.name") + " FROM gm g JOIN strategy_specs s ON s.strategy_id = g.strategy_id",
     ),
+    "strategy_grid_drawdowns": _with(
+        GRID
+        + [
+            (
+                "gdd",
+                """  SELECT strategy_id, date,
+         growth / max(growth) OVER (PARTITION BY strategy_id ORDER BY date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+  FROM grid_curve""",
+            ),
+            ("gworst", "  SELECT strategy_id, count(*) AS n_days, min(dd) AS mdd FROM gdd GROUP BY strategy_id"),
+            (
+                "gtrough",
+                """  SELECT w.strategy_id, w.n_days, w.mdd, min(d.date) AS trough_date
+  FROM gworst w JOIN gdd d ON d.strategy_id = w.strategy_id AND d.dd = w.mdd
+  GROUP BY w.strategy_id, w.n_days, w.mdd""",
+            ),
+        ],
+        """SELECT t.strategy_id, s.name, t.n_days, t.mdd * 100 AS max_drawdown_pct,
+       (SELECT max(d.date) FROM gdd d
+        WHERE d.strategy_id = t.strategy_id AND d.dd = 0 AND d.date <= t.trough_date) AS peak_date,
+       t.trough_date
+FROM gtrough t JOIN strategy_specs s ON s.strategy_id = t.strategy_id""",
+    ),
     "strategy_grid_yearly_returns": _with(
         GRID,
         """SELECT strategy_id, CAST(year(date) AS INTEGER) AS year, (product(1 + ret) - 1) * 100 AS return_pct

@@ -544,6 +544,31 @@ def yearly_returns_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def strategy_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall from a running peak of the rule's and the benchmark's growth.
+
+    The risk figure beside growth rate and Sharpe: per series, the largest
+    percent drop of the growth curve below its earlier peak, with the peak
+    and trough dates.
+    """
+    curves = Research(spark, data_dir).backtest_outputs()["curves"]
+    return performance.max_drawdowns(curves).select(
+        "series", "n_days", "max_drawdown_pct", "peak_date", "trough_date"
+    )
+
+
+def strategy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the indicator rule changes position, per calendar year.
+
+    Backtests here carry no costs, so the number of entries and exits tells
+    how much a cost-free result flatters the rule.
+    """
+    positions = bt.threshold_positions(Research(spark, data_dir).rsi, BUY_BELOW)
+    return bt.position_turnover(positions.select("ticker", "date", "position")).select(
+        "year", "n_rows", "n_held", "n_entries", "n_exits", "turnover"
+    )
+
+
 def custom_strategy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions from a caller's rule: here, hold in the deep oversold band."""
     df = Research(spark, data_dir).rsi
@@ -607,6 +632,19 @@ def strategy_grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def strategy_grid_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall from a running peak of every stored strategy's growth curve.
+
+    Ranks the grid by risk as well as return; one window pass per strategy.
+    """
+    daily, specs = _grid(Research(spark, data_dir))
+    curve = performance.growth_curve(daily, ["strategy_id"])
+    dd = performance.max_drawdowns(curve, ["strategy_id"])
+    return dd.join(F.broadcast(specs.select("strategy_id", "name")), "strategy_id").select(
+        "strategy_id", "name", "n_days", "max_drawdown_pct", "peak_date", "trough_date"
+    )
+
+
 def strategy_grid_yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-year percent returns of every stored strategy specification."""
     daily, _ = _grid(Research(spark, data_dir))

@@ -282,3 +282,51 @@ def test_wide_round_trip_keeps_nulls_and_dotted_names(spark):
     a = sorted((r.ticker, r.date, r.close) for r in dense.collect())
     b = sorted((r.ticker, r.date, r.close) for r in back.collect())
     assert a == b
+
+
+def test_max_drawdown_by_hand(spark):
+    # "up": 1.0, 1.2, 0.9, 1.2, 0.9, 1.5 -> deepest fall 0.9 / 1.2 - 1 = -25%,
+    # reached twice; the earliest trough counts, with the peak just before it.
+    # "flat": never falls. "one": a single row.
+    rows = [
+        ("up", D(2024, 1, 1), 1.0),
+        ("up", D(2024, 1, 2), 1.2),
+        ("up", D(2024, 1, 3), 0.9),
+        ("up", D(2024, 1, 4), 1.2),
+        ("up", D(2024, 1, 5), 0.9),
+        ("up", D(2024, 1, 6), 1.5),
+        ("flat", D(2024, 1, 1), 1.0),
+        ("flat", D(2024, 1, 2), 1.0),
+        ("flat", D(2024, 1, 3), 1.1),
+        ("one", D(2024, 1, 1), 0.8),
+    ]
+    curve = spark.createDataFrame(rows, "series string, date date, growth double")
+    got = {r.series: r for r in performance.max_drawdowns(curve).collect()}
+    assert got["up"].n_days == 6
+    assert close(got["up"].max_drawdown_pct, -25.0)
+    assert got["up"].trough_date == D(2024, 1, 3)
+    assert got["up"].peak_date == D(2024, 1, 2)
+    assert got["flat"].max_drawdown_pct == 0.0
+    assert got["flat"].trough_date == D(2024, 1, 1)
+    assert got["flat"].peak_date == D(2024, 1, 1)
+    assert got["one"].max_drawdown_pct == 0.0 and got["one"].n_days == 1
+
+
+def test_position_turnover_by_hand(spark):
+    # AAA: held on its first row (an entry), flat, held again across the year
+    # end, then flat. BBB: never held.
+    rows = [
+        ("AAA", D(2023, 12, 28), 1),
+        ("AAA", D(2023, 12, 29), 0),
+        ("AAA", D(2023, 12, 30), 1),
+        ("AAA", D(2024, 1, 2), 1),
+        ("AAA", D(2024, 1, 3), 0),
+        ("BBB", D(2023, 12, 29), 0),
+        ("BBB", D(2024, 1, 2), 0),
+    ]
+    positions = spark.createDataFrame(rows, "ticker string, date date, position int")
+    got = {r.year: r for r in bt.position_turnover(positions).collect()}
+    assert (got[2023].n_rows, got[2023].n_held, got[2023].n_entries, got[2023].n_exits) == (4, 2, 2, 1)
+    assert close(got[2023].turnover, 3 / 4)
+    assert (got[2024].n_rows, got[2024].n_held, got[2024].n_entries, got[2024].n_exits) == (3, 1, 0, 1)
+    assert close(got[2024].turnover, 1 / 3)
