@@ -610,9 +610,18 @@ def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
         else:
             position = threshold_signal(f"rsi_{int(row.rsi_window)}", below)
         strategies[str(row.strategy_id)] = position
-    daily = bt.daily_series(table, strategies, benchmark=None)
-    daily = daily.select(F.col("series").cast("bigint").alias("strategy_id"), "date", "ret")
-    return daily, specs
+
+    def build() -> DataFrame:
+        daily = bt.daily_series(table, strategies, benchmark=None)
+        return daily.select(F.col("series").cast("bigint").alias("strategy_id"), "date", "ret")
+
+    # Stored once per feed and specification table, so the grid's backtest,
+    # yearly returns and drawdowns share one indicator pass.
+    args = {
+        **r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"),
+        "specs": r.path("strategy_specs"),
+    }
+    return r.store.snapshot("grid_daily", args, build), specs
 
 
 def strategy_grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
