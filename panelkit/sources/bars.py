@@ -201,9 +201,13 @@ def bar_quality(bars: DataFrame) -> DataFrame:
     cells = deliveries.groupBy(*CELL).agg(
         F.sum("n_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.countDistinct(F.struct(F.col("value").isNull().alias("m"), F.col("value").alias("v"))).alias(
-            "n_values"
-        ),
+        # Two or more distinct values (missing counting as one) without a
+        # distinct aggregate: a missing and a present delivery, or two
+        # present values that differ.
+        (
+            (F.max(F.col("value").isNull()) & F.max(F.col("value").isNotNull()))
+            | (F.min("value") != F.max("value"))
+        ).alias("revised"),
         F.max_by(F.col("value"), delivery_order()).alias("cur_value"),
         F.sum(F.when(late, 1).otherwise(0)).alias("n_late"),
     )
@@ -211,7 +215,7 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         (F.sum("n_rows") - F.sum("n_distinct")).cast("bigint").alias("n_repeats"),
         F.count(F.lit(1)).cast("bigint").alias("n_cells"),
-        F.sum(F.when(F.col("n_values") >= 2, 1).otherwise(0)).cast("bigint").alias("n_revised"),
+        F.sum(F.when(F.col("revised"), 1).otherwise(0)).cast("bigint").alias("n_revised"),
         F.sum(F.when(F.col("cur_value").isNull(), 1).otherwise(0)).cast("bigint").alias("n_missing"),
         F.sum(F.when((F.col("field") == "Close") & (F.col("cur_value") == 0), 1).otherwise(0))
         .cast("bigint")

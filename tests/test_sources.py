@@ -209,3 +209,23 @@ def test_calendar_index_positions(spark):
     prices = spark.createDataFrame([("A", D(2024, 1, 3), 1.0), ("B", D(2024, 1, 1), 2.0), ("A", D(2024, 1, 1), 3.0)], "ticker string, date date, close double")
     cal = {r.date: (r.cal_idx, r.n_cal) for r in panel.calendar_index(prices).collect()}
     assert cal == {D(2024, 1, 1): (0, 2), D(2024, 1, 3): (1, 2)}
+
+
+def test_revisions_treat_missing_as_one_value(spark):
+    # Each cell has two deliveries: NaN then NULL (both missing), -0.0 then
+    # 0.0 (equal), 5.0 twice, NULL then 5.0 (revised), 5.0 then 6.0 (revised).
+    pairs = {
+        D(2024, 1, 2): (float("nan"), None),
+        D(2024, 1, 3): (-0.0, 0.0),
+        D(2024, 1, 4): (5.0, 5.0),
+        D(2024, 1, 5): (None, 5.0),
+        D(2024, 1, 8): (5.0, 6.0),
+    }
+    rows = [
+        ("R", day, "Close", value, batch, T(2024, 1, 9, batch))
+        for day, values in pairs.items()
+        for batch, value in enumerate(values, start=1)
+    ]
+    schema = "ticker string, trade_date date, field string, value double, batch_id bigint, received_at timestamp_ntz"
+    (r,) = bars_source.bar_quality(spark.createDataFrame(rows, schema)).collect()
+    assert (r.n_cells, r.n_revised, r.n_missing) == (5, 2, 1)
