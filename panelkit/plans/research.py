@@ -92,7 +92,9 @@ class Research:
             {"bars": self.path("bars")},
             lambda: bars_source.classify_cells(self.bars())
             .withColumn("usable", F.col("reason").isNull())
-            .sortWithinPartitions("field", "ticker", "trade_date"),
+            # The partition column leads, so the writer keeps this order
+            # instead of re-sorting by ``usable`` alone.
+            .sortWithinPartitions("usable", "field", "ticker", "trade_date"),
             partition_by=["usable"],
         )
 
