@@ -617,11 +617,14 @@ def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
         daily = bt.daily_series(table, strategies, benchmark=None)
         return daily.select(F.col("series").cast("bigint").alias("strategy_id"), "date", "ret")
 
-    # Stored once per feed and specification table, so the grid's backtest,
-    # yearly returns and drawdowns share one indicator pass.
+    # Stored once per feed and set of specifications, so the grid's backtest,
+    # yearly returns and drawdowns share one indicator pass. The key holds
+    # the specifications themselves (bounded above), so an edited table at the
+    # same path never reuses returns built for other rules.
     args = {
         **r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"),
         "specs": r.path("strategy_specs"),
+        "rules": sorted((str(k), str(v)) for k, v in strategies.items()),
     }
     return r.store.snapshot("grid_daily", args, build), specs
 
