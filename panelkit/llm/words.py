@@ -29,10 +29,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _UP = _powers(_BASE, _BLOCK + 1)
 _DOWN = _powers(_BASE_INVERSE, _BLOCK + 1)
-_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
+CODES[65:91] = CODES[97:123]
+SPACES = np.zeros(256, bool)
+SPACES[[32, 9, 10, 11, 12, 13]] = True
+NOT_LETTERS = np.ones(256, bool)
+NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -93,24 +95,24 @@ def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         if stop <= word:  # one word longer than a block: combine its blocks
             total, scale = 0, 1
             for b in range(base, end[word], _BLOCK):
-                part = _CODES[data[b : min(b + _BLOCK, end[word])]]
+                part = CODES[data[b : min(b + _BLOCK, end[word])]]
                 total = (total + scale * int((part * _UP[: len(part)]).sum())) % (1 << 64)
                 scale = scale * int(_UP[_BLOCK]) % (1 << 64)
             value[word] = total
             word += 1
             continue
         sums = np.zeros(end[stop - 1] - base + 1, np.uint64)
-        np.cumsum(_CODES[data[base : end[stop - 1]]] * _UP[: len(sums) - 1], out=sums[1:])
+        np.cumsum(CODES[data[base : end[stop - 1]]] * _UP[: len(sums) - 1], out=sums[1:])
         s, e = start[word:stop] - base, end[word:stop] - base
         value[word:stop] = (sums[e] - sums[s]) * _DOWN[s]
         word = stop
     return mix(value)
 
 
-def find_words(data: np.ndarray, text_at: np.ndarray) -> Words:
-    """Words of the texts that lie one after another in ``data``."""
+def find_words(data: np.ndarray, text_at: np.ndarray, gaps: np.ndarray = SPACES) -> Words:
+    """Words of the texts that lie one after another in ``data``; ``gaps`` marks the bytes between words."""
     gap = np.ones(len(data) + 1, bool)
-    gap[:-1] = _SPACE[data]
+    gap[:-1] = gaps[data]
     inside = ~gap[:-1]
     begins = inside.copy()
     begins[1:] &= gap[:-2]
