@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and keep it in the session's shared checkpoint folder.
-
-    The folder is ``spark.checkpoint.dir``; only a session without that setting, such as a local
-    test, gets a temporary one.
-    """
+def _shared_folder(df: DataFrame) -> str:
+    """The session's ``spark.checkpoint.dir``; only a session without it, such as a local test, gets a temporary one."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the session's shared folder."""
+    _shared_folder(df)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``stored``, for large tables: write ``df`` as Parquet in the shared folder and read it again."""
+    folder = f"{_shared_folder(df)}/tables/{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
