@@ -160,15 +160,22 @@ def fit_languages(texts: pa.Array, labels: list[str]) -> LanguageModel:
     languages = sorted(set(labels))
     code = np.array([languages.index(x) for x in labels], np.int64)
     tune = np.arange(len(labels)) % 10 == 9
-    grams, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    grams: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in languages]
+    counts: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in languages]
     for row, data, at in string_slices(texts):
         gram, text = text_grams(data, at)
-        grams.append(gram)
-        owners.append(row + text)
-    gram, owner = np.concatenate(grams), np.concatenate(owners)
-    every = np.unique(gram)
+        for i in range(len(languages)):
+            found = np.unique(gram[((code == i) & ~tune)[row + text]], return_counts=True)
+            grams[i].append(found[0])
+            counts[i].append(found[1])
+    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *(g for own in grams for g in own)]))
     alphabet = len(np.unique(_tail(every, 1))) + 1
-    models = [KneserNey(*np.unique(gram[(code[owner] == i) & ~tune[owner]], return_counts=True), alphabet) for i in range(len(languages))]
+
+    def summed(parts: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        gram, place = np.unique(np.concatenate(parts), return_inverse=True)
+        return gram, np.bincount(place, np.concatenate(numbers), len(gram))
+
+    models = [KneserNey(*summed(g, n), alphabet) for g, n in zip(grams, counts)]
     order = np.argsort(mix(every))
     every = every[order]
     hashes = mix(every)

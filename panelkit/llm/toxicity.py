@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.samples import fold, labelled_sample
 from panelkit.llm.words import CODES, NOT_LETTERS, Words, find_words, mix, string_slices
 
-ROWS_PER_LABEL = 2500
+ROWS_PER_LABEL = 2000
 BUCKET_BITS = 18
 DIMENSIONS = 8
 TOP_WORDS = 3
@@ -83,8 +83,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_subwords(bucket: np.ndarray, owner: np.ndarray, toxic: np.ndarray, clean: np.ndarray, used: np.ndarray, epochs: int = 8) -> tuple[np.ndarray, float]:
-    """Train n-gram vectors and softmax weights together on the used words, each with weights for either label."""
+def _fit_subwords(bucket: np.ndarray, owner: np.ndarray, toxic: np.ndarray, clean: np.ndarray, epochs: int = 8) -> tuple[np.ndarray, float]:
+    """Train n-gram vectors and softmax weights together on words, each with weights for either label."""
     weight = np.minimum(toxic + clean, 20) / np.maximum(toxic + clean, 1e-9)
     toxic, clean = toxic * weight, clean * weight
     random = np.random.default_rng(3)
@@ -96,7 +96,7 @@ def _fit_subwords(bucket: np.ndarray, owner: np.ndarray, toxic: np.ndarray, clea
     first = np.concatenate([[0], np.cumsum(size)])
     seen_v, seen_w = np.full(vectors.shape[0], 1e-8, np.float32), 1e-8
     for _ in range(epochs):
-        for part in np.array_split(random.permutation(np.flatnonzero(used)), max(int(used.sum()) // 1024, 1)):
+        for part in np.array_split(random.permutation(len(toxic)), max(len(toxic) // 1024, 1)):
             n = size[part]
             row = np.repeat(np.arange(len(part)), n)
             grams = bucket[np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
@@ -133,21 +133,29 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Toxicit
     if len(toxic) == 0 or toxic.min() == toxic.max():
         share = float(np.mean(toxic)) if len(toxic) else 0.0
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, np.array([0.0] * (TOP_WORDS + 1) + [60 * share - 30]))
-    parts = [(row, find_words(data, at, NOT_LETTERS)) for row, data, at in string_slices(texts, 1 << 22)]
-    value = np.concatenate([w.value for _, w in parts])
-    text = np.concatenate([row + w.text_of_word() for row, w in parts])
-    kinds, at, word = np.unique(value, return_index=True, return_inverse=True)
-    edges = np.cumsum([0, *(len(w.value) for _, w in parts)])
-    buckets, owners = [], []
-    for i, (_, w) in enumerate(parts):
-        own = np.flatnonzero((at >= edges[i]) & (at < edges[i + 1]))
-        b, o = _subwords(w.data, w.start[at[own] - edges[i]], w.end[at[own] - edges[i]])
-        buckets.append(b)
-        owners.append(own[o])
+    slices = list(string_slices(texts))
+    values, holders = [], []
+    for row, data, at in slices:
+        words = find_words(data, at, NOT_LETTERS)
+        own, code = np.unique(words.value, return_inverse=True)
+        pair = np.unique(words.text_of_word() * np.int64(len(own) or 1) + code)  # a word counts once per text
+        values.append(own[pair % len(own)] if len(own) else own)
+        holders.append((row + pair // max(len(own), 1)).astype(np.int32))
+    kinds, word, holds = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
+    often = holds > 1  # a word of a single text says little about others
+    kept, number = often[word], np.cumsum(often) - 1
+    text, word, kinds = np.concatenate(holders)[kept], number[word[kept]], kinds[often]
+    buckets, owners, new = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], np.ones(len(kinds) + 1, bool)
+    for _, data, at in slices:
+        words = find_words(data, at, NOT_LETTERS)
+        own, first = np.unique(words.value, return_index=True)
+        place = np.minimum(np.searchsorted(kinds, own), max(len(kinds) - 1, 0))
+        fresh = np.flatnonzero((kinds[place] == own) & new[place]) if len(kinds) else np.zeros(0, np.int64)
+        new[place[fresh]] = False
+        bucket, owner = _subwords(data, words.start[first[fresh]], words.end[first[fresh]])
+        buckets.append(bucket.astype(np.int32))
+        owners.append(place[fresh][owner].astype(np.int32))
     bucket, owner = np.concatenate(buckets), np.concatenate(owners)
-    pair = np.unique(text * np.int64(len(kinds)) + word)  # a word counts once per text
-    text, word = pair // len(kinds), pair % len(kinds)
-    often = np.bincount(word, minlength=len(kinds)) > 1
     bad = toxic[text] == 1
     even = (toxic == 0).sum() / (toxic == 1).sum()
     carries = np.ones(len(word))
@@ -155,14 +163,14 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Toxicit
     for step in range(rounds):
         blamed = np.bincount(word[bad], carries[bad], len(kinds)) * even
         spared = clean + np.bincount(word[bad], 1 - carries[bad], len(kinds)) * even
-        grams, bias = _fit_subwords(bucket, owner, blamed, spared, often)
+        grams, bias = _fit_subwords(bucket, owner, blamed, spared)
         score = (np.bincount(owner, grams[bucket], len(kinds)) / np.maximum(np.bincount(owner, minlength=len(kinds)), 1) + bias)[word]
         order = np.lexsort((-score, text))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order)) - np.searchsorted(text, text)[order]
         carries = np.where(place < 6, _sigmoid(score), 0.0)
     model = ToxicityModel(grams.astype(np.float32), bias, np.zeros(TOP_WORDS + 2))
-    model.calibration = _fit_logistic(np.concatenate([model.features(w) for _, w in parts]), toxic)
+    model.calibration = _fit_logistic(np.concatenate([model.features(find_words(data, at, NOT_LETTERS)) for _, data, at in slices]), toxic)
     return model
 
 
