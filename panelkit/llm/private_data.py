@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.lineage import stored
+
 DISCLOSURE = 0.8
 CONTEXTS = 3
 BESIDE = 64
@@ -83,25 +85,26 @@ def find_values(documents: DataFrame) -> DataFrame:
     return documents.withColumn("spans", F.sort_array(F.concat(*map(valid, PATTERNS))))
 
 
-def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
-    """``(value, term)`` for each word that discloses a value, from ``id``, ``text`` and ``spans``.
+def revealing_terms(hits: DataFrame, corpus: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
+    """``(value, term)`` for each word that discloses a value.
 
+    ``hits`` has ``id``, ``text`` and ``spans`` of the texts with personal data, ``corpus`` the ``text`` of all.
     Candidates stand within ``BESIDE`` characters of the value in at least ``contexts`` different
     surroundings, so copies of one text are no evidence. Their document counts cover the whole corpus.
     """
     text, span = F.col("text"), F.col("span")
     before = F.greatest(span["start"] - BESIDE, F.lit(0))
     sides = F.concat_ws("\n", F.substring(text, before + 1, span["start"] - before), F.substring(text, span["end"] + 1, F.lit(BESIDE)))
-    places = found.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("span")).select("id", span["value"].alias("value"), sides.alias("beside"))
+    places = hits.select("id", "text", F.explode("spans").alias("span")).select("id", span["value"].alias("value"), sides.alias("beside"))
     held = places.groupBy("value").agg(F.countDistinct("id").alias("holders"), F.countDistinct("beside").alias("surroundings"))
     near = places.join(held.where(F.col("surroundings") >= contexts), "value").withColumn(
         "term", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("beside"), F.lit(_WORD), F.lit(0)))))
     candidates = near.groupBy("value", "term").agg(
         F.countDistinct("beside").alias("met"), F.countDistinct("id").alias("together"), F.first("holders").alias("holders")
     ).where(F.col("met") >= contexts)
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    spread = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    size = found.agg(F.count("*").alias("corpus"))
+    words = corpus.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    spread = words.groupBy("term").agg(F.count("*").alias("documents"))
+    size = corpus.agg(F.count("*").alias("corpus"))
     given = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
     share = F.col("holders") / (F.col("corpus") + 1)
     return candidates.join(spread, "term").crossJoin(F.broadcast(size)).where(1 - F.log(given) / F.log(share) >= disclosure).select("value", "term")
@@ -130,8 +133,9 @@ def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = find_values(source)
-    holders = found.where(F.size("spans") > 0).select("id", F.explode("spans.value").alias("value"))
-    telling = holders.join(revealing_terms(found, disclosure), "value").groupBy("id").agg(F.collect_set("term").alias("terms"))
+    hits = stored(found.where(F.size("spans") > 0))
+    holders = hits.select("id", F.explode("spans.value").alias("value"))
+    telling = holders.join(revealing_terms(hits, source, disclosure), "value").groupBy("id").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(_located(F.col("text"), pattern, "term"))
     whole = found.join(telling, "id", "left").withColumn("spans", F.sort_array(F.concat("spans", terms)))
