@@ -1,25 +1 @@
 """Column-level helpers: missing values, returns, bins, signals and statistics."""
-
-from panelkit.functions.columns import (
-    TRADING_DAYS,
-    fixed_bins,
-    is_present,
-    missing_to_null,
-    pearson,
-    quoted,
-    simple_return,
-    strip_space,
-    threshold_signal,
-)
-
-__all__ = [
-    "TRADING_DAYS",
-    "fixed_bins",
-    "is_present",
-    "missing_to_null",
-    "pearson",
-    "quoted",
-    "simple_return",
-    "strip_space",
-    "threshold_signal",
-]

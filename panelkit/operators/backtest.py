@@ -23,8 +23,8 @@ from panelkit.operators import performance
 
 BENCHMARK = "benchmark"
 
-# Largest number of strategies evaluated in one grouped pass.
-MAX_GRID_STRATEGIES = 512
+# Strategies that share one grouped pass; more are evaluated in further passes.
+GRID_BLOCK = 256
 
 
 def threshold_positions(df: DataFrame, below: float = 30.0, signal: str = "rsi") -> DataFrame:
@@ -35,12 +35,12 @@ def threshold_positions(df: DataFrame, below: float = 30.0, signal: str = "rsi")
 def custom_positions(
     df: DataFrame, rule: Callable[[Column], Column], signal: str = "rsi"
 ) -> DataFrame:
-    """Add ``position`` from a caller's rule mapping the signal column to 0 or 1.
+    """Add ``position`` from a caller's rule; fractions and short positions count in full.
 
     ``rule`` takes and returns a Column, so a built-in expression or a
     ``pandas_udf`` both fit. A NULL result counts as flat.
     """
-    return df.withColumn("position", F.coalesce(rule(F.col(signal)).cast("int"), F.lit(0)))
+    return df.withColumn("position", F.coalesce(F.nanvl(rule(F.col(signal)).cast("double"), F.lit(0.0)), F.lit(0.0)))
 
 
 def position_returns(df: DataFrame, ret_col: str = "fwd_ret_1d") -> DataFrame:

@@ -11,8 +11,8 @@ to the next price with ``explode(sequence(...))``. The generated rows keep the
 ticker partitioning, so later per-ticker windows need only a local sort.
 
 Size bounds: the calendar holds at most one row per day of the requested
-range, independent of the number of tickers, so it is broadcast only when that
-bound is small (``CALENDAR_BROADCAST_DAYS``). A ticker's rows are bounded by
+range, independent of the number of tickers; adaptive execution broadcasts it
+by its measured size. A ticker's rows are bounded by
 the calendar too, which bounds every per-ticker window partition.
 """
 
@@ -26,12 +26,6 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import quoted
 
-# Largest calendar span, in days, that is broadcast to every task (~270 years).
-CALENDAR_BROADCAST_DAYS = 100_000
-
-# Largest number of ticker columns a wide panel may have.
-MAX_WIDE_COLUMNS = 10_000
-
 
 def parse_day(value: str | dt.date) -> dt.date:
     if isinstance(value, dt.date):
@@ -39,10 +33,6 @@ def parse_day(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def span_days(start: str | dt.date, end: str | dt.date) -> int:
-    return max((parse_day(end) - parse_day(start)).days, 0)
-
-
 def date_range(df: DataFrame, start: str | None, end: str | None, column: str = "date") -> DataFrame:
     """Keep the half-open range ``start <= date < end``; None leaves a side open."""
     if start is not None:
@@ -70,18 +60,11 @@ def calendar_index(prices: DataFrame, column: str = "date") -> DataFrame:
     )
 
 
-def _maybe_broadcast(calendar: DataFrame, bound_days: int | None) -> DataFrame:
-    if bound_days is not None and bound_days <= CALENDAR_BROADCAST_DAYS:
-        return F.broadcast(calendar)
-    return calendar
-
-
 def align_to_calendar(
     prices: DataFrame,
     calendar: DataFrame,
     *,
     leading: bool = True,
-    bound_days: int | None = None,
     min_obs: int = 0,
 ) -> DataFrame:
     """Dense panel ``(ticker, cal_idx, date, close, filled)``.
@@ -94,7 +77,7 @@ def align_to_calendar(
     Tickers with fewer than ``min_obs`` present prices are dropped inside the
     same per-ticker walk, after the calendar was taken from all of them.
     """
-    cal = _maybe_broadcast(calendar, bound_days)
+    cal = calendar
     keyed = prices.select("ticker", "date", "close").join(cal, "date")
     w = Window.partitionBy("ticker").orderBy("cal_idx")
     walked = keyed.select(
@@ -150,20 +133,6 @@ def daily_counts(prices: DataFrame) -> DataFrame:
     )
 
 
-def forward_fill(panel: DataFrame, column: str = "close", output: str = "filled_close") -> DataFrame:
-    """Carry the last non-NULL value forward per ticker, in date order."""
-    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return panel.withColumn(output, F.last(column, ignorenulls=True).over(w))
-
-
-def filled_panel(panel: DataFrame) -> DataFrame:
-    """Panel with ``filled_close`` and ``is_filled`` (a gap filled from earlier)."""
-    filled = forward_fill(panel.select("ticker", "date", "close"))
-    return filled.withColumn(
-        "is_filled", F.col("close").isNull() & F.col("filled_close").isNotNull()
-    )
-
-
 def panel_coverage(panel: DataFrame) -> DataFrame:
     """Per ticker: priced span, prices held and calendar days missing within it.
 
@@ -198,11 +167,9 @@ def panel_coverage(panel: DataFrame) -> DataFrame:
 def long_to_wide(panel: DataFrame, tickers: Sequence[str], value: str = "close") -> DataFrame:
     """One row per date and one column per ticker, in the given ticker order.
 
-    The ticker list is bounded metadata: at most ``MAX_WIDE_COLUMNS`` names.
+    The ticker list is the only metadata that passes through the driver.
     """
     tickers = list(tickers)
-    if len(tickers) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{len(tickers)} tickers exceed the wide limit of {MAX_WIDE_COLUMNS}")
     return panel.groupBy("date").pivot("ticker", tickers).agg(F.first(value))
 
 

@@ -114,16 +114,16 @@ def series_metrics(daily: DataFrame, keys: Sequence[str] = ("series",)) -> DataF
 def max_drawdowns(curve: DataFrame, keys: Sequence[str] = ("series",)) -> DataFrame:
     """Deepest fall of ``growth`` below its running peak, per key.
 
-    ``drawdown(t) = growth(t) / max(growth up to t) - 1``. Returns the keys,
+    ``drawdown(t) = growth(t) / max(1, growth up to t) - 1``; the investment starts at 1. Returns the keys,
     ``n_days``, ``max_drawdown_pct`` (at most 0; 0 when growth never falls),
     ``peak_date`` (the latest date at or before the trough where growth stood
-    at its running peak) and ``trough_date`` (the earliest date of the deepest
+    at its running peak, NULL when it fell from the start) and ``trough_date`` (the earliest date of the deepest
     drawdown). Both windows share one sort per key, and a key holds at most
     one row per calendar date.
     """
     keys = list(keys)
     run = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    dd = curve.select(*keys, "date", (F.col("growth") / F.max("growth").over(run) - 1.0).alias("dd"))
+    dd = curve.select(*keys, "date", (F.col("growth") / F.greatest(F.max("growth").over(run), F.lit(1.0)) - 1.0).alias("dd"))
     at_peak = F.when(F.col("dd") == 0, F.col("date"))
     marked = dd.select(*keys, "date", "dd", F.last(at_peak, ignorenulls=True).over(run).alias("peak_date"))
     worst = marked.groupBy(*keys).agg(

@@ -434,8 +434,8 @@ WHERE b.series = 'benchmark'""",
             (
                 "sdd",
                 """  SELECT series, date,
-         growth / max(growth) OVER (PARTITION BY series ORDER BY date
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+         growth / greatest(1.0, max(growth) OVER (PARTITION BY series ORDER BY date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS dd
   FROM scurve""",
             ),
             ("sworst", "  SELECT series, count(*) AS n_days, min(dd) AS mdd FROM sdd GROUP BY series"),
@@ -476,8 +476,8 @@ FROM tpos GROUP BY 1""",
             (
                 "gdd",
                 """  SELECT strategy_id, date,
-         growth / max(growth) OVER (PARTITION BY strategy_id ORDER BY date
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+         growth / greatest(1.0, max(growth) OVER (PARTITION BY strategy_id ORDER BY date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS dd
   FROM grid_curve""",
             ),
             ("gworst", "  SELECT strategy_id, count(*) AS n_days, min(dd) AS mdd FROM gdd GROUP BY strategy_id"),

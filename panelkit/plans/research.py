@@ -17,7 +17,8 @@ leaves nothing that counts as complete.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from panelkit.sources import bars as bars_source
 from panelkit.sources import csv_panel
 from panelkit.sources import members
 from panelkit.sources import requests as price_requests
-from panelkit.sources.store import Store, new_attempt_id
+from panelkit.sources.store import Store, new_attempt_id, source_state
 
 # Defaults of the universe history load: full range (end exclusive) and the
 # minimum number of prices a ticker needs.
@@ -59,10 +60,17 @@ class Research:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.store = store or Store.from_session(spark)
+        self._states: dict[str, str] = {}
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def state(self, table: str) -> str:
+        """The table's path and file state, by which results over it are stored."""
+        if table not in self._states:
+            self._states[table] = source_state(self.spark, self.path(table))
+        return self._states[table]
+
     # ---- sources -------------------------------------------------------
 
     def bars(self) -> DataFrame:
@@ -89,7 +97,7 @@ class Research:
         """
         return self.store.snapshot(
             "resolved_cells",
-            {"bars": self.path("bars")},
+            {"bars": self.state("bars")},
             lambda: bars_source.classify_cells(self.bars())
             .withColumn("usable", F.col("reason").isNull())
             # The partition column leads, so the writer keeps this order
@@ -120,7 +128,7 @@ class Research:
         """
         return self.store.snapshot(
             "universe",
-            {"pages": self.path("member_pages")},
+            {"pages": self.state("member_pages")},
             lambda: members.current_universe(self.pages()),
         )
 
@@ -128,8 +136,8 @@ class Research:
 
     def panel_args(self, start: str, end: str, min_obs: int, field: str) -> dict:
         return {
-            "bars": self.path("bars"),
-            "pages": self.path("member_pages"),
+            "bars": self.state("bars"),
+            "pages": self.state("member_pages"),
             "start": start,
             "end": end,
             "min_obs": min_obs,
@@ -152,7 +160,6 @@ class Research:
             prices,
             calendar,
             leading=True,
-            bound_days=panel.span_days(start, end),
             min_obs=min_obs,
         )
 
@@ -271,7 +278,7 @@ def member_page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Research(spark, data_dir)
     checked = members.validate_member_pages(r.pages())
     r.store.write_once(
-        "member_pages_quarantine", {"pages": r.path("member_pages")}, checked.filter("status <> 'ok'")
+        "member_pages_quarantine", {"pages": r.state("member_pages")}, checked.filter("status <> 'ok'")
     )
     return checked
 
@@ -300,10 +307,8 @@ def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker on every trading date of the whole feed, NULL where unpriced."""
     r = Research(spark, data_dir)
     closes = r.closes()
-    span = closes.agg(F.min("date"), F.max("date")).first()
-    bound = None if span[0] is None else panel.span_days(span[0], span[1]) + 1
     calendar = panel.calendar_index(closes)
-    dense = panel.align_to_calendar(closes, calendar, leading=True, bound_days=bound)
+    dense = panel.align_to_calendar(closes, calendar, leading=True)
     return dense.select("ticker", "date", "close")
 
 
@@ -351,8 +356,8 @@ def price_request_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = price_requests.validate_requests(
         r.requests(), r.bars().select("ticker"), HISTORY_START, HISTORY_END
     )
-    source = {"bars": r.path("bars"), "pages": r.path("member_pages"), "requests": r.path("price_requests")}
-    return price_requests.serve_requests(r.store, source, validated, r.closes(), r.universe())
+    source = {"bars": r.state("bars"), "pages": r.state("member_pages")}
+    return price_requests.serve_requests(r.store, source, validated, r.closes(), r.universe(), r.state("price_requests"))
 
 
 def wide_csv_snapshot(r: Research) -> str:
@@ -581,6 +586,24 @@ def custom_strategy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.custom_positions(df, deep_oversold).select("ticker", "date", "rsi", "position")
 
 
+def backtest_rule(r: Research, name: str, rule: Callable[[Column], Column]) -> dict[str, DataFrame]:
+    """Stored growth curves, yearly returns and metrics of a caller's rule and the benchmark.
+
+    ``rule`` maps the indicator column to a position, a real number; ``name`` tells its results apart, so
+    another rule needs another name.
+    """
+    args = {**r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"), "custom_rule": name}
+    held = bt.custom_positions(r.rsi, rule)
+    daily = r.store.snapshot("custom_daily", args, lambda: bt.daily_series(held, {"custom": F.col("position")}))
+    parts = bt.backtest(daily)
+    return {k: r.store.snapshot(f"custom_{k}", args, lambda df=df: df) for k, df in parts.items()}
+
+
+def custom_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest of a caller's rule beside the benchmark: here, the further below 50 the more is held."""
+    return backtest_rule(Research(spark, data_dir), "linear around 50", lambda rsi: (50.0 - rsi) / 50.0)["metrics"]
+
+
 def grouped_user_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's series function per ticker, aligned back to every feature row.
 
@@ -599,8 +622,6 @@ def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
     """Daily returns of every stored strategy spec, long by strategy_id."""
     specs = r.specs().select("strategy_id", "name", "rsi_window", "buy_below")
     rows = specs.collect()
-    if len(rows) > bt.MAX_GRID_STRATEGIES:
-        raise ValueError(f"{len(rows)} strategies exceed the grid limit of {bt.MAX_GRID_STRATEGIES}")
     windows = sorted({int(row.rsi_window) for row in rows})
     feats = r.features().select("ticker", "date", "ret_1d", "fwd_ret_1d")
     table = indicators.add_rsi(feats, windows, names=[f"rsi_{w}" for w in windows])
@@ -614,15 +635,20 @@ def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
         strategies[str(row.strategy_id)] = position
 
     def build() -> DataFrame:
-        daily = bt.daily_series(table, strategies, benchmark=None)
+        names = list(strategies)
+        blocks = [names[i : i + bt.GRID_BLOCK] for i in range(0, max(len(names), 1), bt.GRID_BLOCK)]
+        source = table if len(blocks) == 1 else r.store.snapshot("grid_indicators", {**panel_args, "windows": windows}, lambda: table)
+        parts = [bt.daily_series(source, {n: strategies[n] for n in block}, benchmark=None) for block in blocks]
+        daily = reduce(DataFrame.unionByName, parts)
         return daily.select(F.col("series").cast("bigint").alias("strategy_id"), "date", "ret")
 
     # Stored once per feed and set of specifications, so the grid's backtest,
     # yearly returns and drawdowns share one indicator pass. The key holds
-    # the specifications themselves (bounded above), so an edited table at the
+    # the specifications themselves, so an edited table at the
     # same path never reuses returns built for other rules.
+    panel_args = r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close")
     args = {
-        **r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"),
+        **panel_args,
         "specs": r.path("strategy_specs"),
         "rules": sorted((str(k), str(v)) for k, v in strategies.items()),
     }

@@ -1,15 +1,15 @@
 """Wide close-price CSV: one ``Date`` column, then one column per ticker.
 
 This is the exchange format of price loaders. The long panel is the stored
-form; wide files are exports for a bounded ticker list (at most
-``MAX_WIDE_COLUMNS`` names, the only metadata that reaches the driver).
+form; wide files are exports, whose ticker list is the only metadata that
+reaches the driver.
 
 Writing pivots the long panel by date and writes a CSV dataset whose part
 files each carry the header, ranged by date so that parts follow each other in
 time. Doubles are written in Java's shortest round-trip form and empty cells
-mean NULL. Reading takes the schema from the header line (``Date`` as a date,
-every ticker as a double, dotted names kept), quarantines lines whose date or
-numbers do not parse, and unpivots back to ``(ticker, date, close)``.
+mean NULL. Reading takes the tickers from the header line, splits every other
+line by position, quarantines lines that do not parse, and gives
+``(ticker, date, close)`` back.
 """
 
 from __future__ import annotations
@@ -20,13 +20,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelkit.functions.columns import quoted
-from panelkit.operators.panel import MAX_WIDE_COLUMNS, long_to_wide
+from panelkit.operators.panel import long_to_wide
 
 DATE_COLUMN = "Date"
-CORRUPT_COLUMN = "_corrupt_record"
 
 
 def write_wide_csv(panel: DataFrame, path: str, tickers: Sequence[str], rows_per_file: int = 5000) -> None:
@@ -54,37 +52,27 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     names = next(csv.reader(io.StringIO(first[0].value)))
     if not names or names[0] != DATE_COLUMN:
         raise ValueError(f"first column must be {DATE_COLUMN!r}, found {names[:1]}")
-    if len(names) - 1 > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{len(names) - 1} ticker columns exceed {MAX_WIDE_COLUMNS}")
     return names
 
 
-def wide_schema(names: Sequence[str]) -> T.StructType:
-    fields = [T.StructField(DATE_COLUMN, T.DateType())]
-    fields += [T.StructField(n, T.DoubleType()) for n in names[1:]]
-    fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
-    return T.StructType(fields)
-
-
 def read_wide_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a wide CSV back into ``(ticker, date, close)`` plus a quarantine.
 
-    The quarantine holds the raw text of lines whose date or numbers did not
-    parse; their cells are not used.
+    The quarantine holds the raw text of every line with a bad date, a bad number
+    or another number of cells than the header; none of its cells are used. Both
+    results come from the same parse of each line, whichever columns are read.
     """
     names = read_header(spark, path)
-    wide = (
-        spark.read.schema(wide_schema(names))
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .csv(path)
+    header = spark.read.text(path).first().value
+    lines = spark.read.text(path).where((F.col("value") != header) & (F.trim("value") != ""))
+    cells = lines.select("value", F.split("value", ",", -1).alias("cells"))
+    number = F.transform(F.slice("cells", 2, len(names)), lambda c: F.nullif(F.trim(c), F.lit("")))
+    parsed = cells.select(
+        "value", F.size("cells").alias("n"), F.try_to_date(F.get("cells", F.lit(0)), "yyyy-MM-dd").alias("date"),
+        F.transform(number, lambda c: F.struct(c.try_cast("double").alias("close"), c.isNotNull().alias("given"))).alias("prices"),
     )
-    bad = F.col(CORRUPT_COLUMN).isNotNull() | F.col(DATE_COLUMN).isNull()
-    quarantine = wide.filter(bad).select(F.col(CORRUPT_COLUMN).alias("line"))
-    good = wide.filter(~bad)
-    values = [quoted(t).alias(t) for t in names[1:]]
-    long = good.unpivot([quoted(DATE_COLUMN).alias("date")], values, "ticker", "close")
-    return long.select("ticker", "date", "close"), quarantine
+    wrong = F.exists("prices", lambda p: p["given"] & p["close"].isNull())
+    bad = (F.col("n") != len(names)) | F.col("date").isNull() | wrong
+    tickers = F.array(*map(F.lit, names[1:])).cast("array<string>")
+    long = parsed.where(~bad).select("date", F.posexplode("prices.close").alias("place", "close"))
+    return long.select(F.get(tickers, F.col("place")).alias("ticker"), "date", "close"), parsed.where(bad).select(F.col("value").alias("line"))

@@ -31,7 +31,6 @@ ENTITIES = [
     ("&lt;", "<"),
     ("&gt;", ">"),
     ("&quot;", '"'),
-    ("&#39;", "'"),
     ("&apos;", "'"),
     ("&amp;", "&"),
 ]
@@ -39,9 +38,23 @@ ENTITIES = [
 SHARE_CLASS_MARK = ".B"
 
 
+def _numbered(text: Column) -> Column:
+    """Decode numeric entities, decimal and hexadecimal; numbers that are no character stay as written."""
+
+    def decoded(done: Column, entity: Column) -> Column:
+        digits = F.regexp_extract(entity, "([0-9a-fA-F]+);", 1)
+        code = F.lpad(F.when(entity.rlike("^&#[xX]"), F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16)), 8, "0")
+        real = (code <= "0010FFFF") & ~code.between("0000D800", "0000DFFF")
+        return F.when(real, F.replace(done, entity, F.decode(F.unhex(F.when(real, code)), "UTF-32"))).otherwise(done)
+
+    entities = F.array_distinct(F.regexp_extract_all(text, F.lit("&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), F.lit(0)))
+    return F.aggregate(entities, text, decoded)
+
+
 def cell_text(c: Column) -> Column:
     """Cell text: tags removed, entities decoded, surrounding space trimmed."""
     text = F.regexp_replace(c, r"<[^>]*>", "")
+    text = F.when(text.contains("&#"), _numbered(text)).otherwise(text)
     for entity, char in ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return strip_space(text)
@@ -66,11 +79,14 @@ def parse_member_table(pages: DataFrame) -> DataFrame:
         F.col("html").rlike(HAS_TABLE_RE).alias("has_table"),
         rows.alias("rows"),
     )
-    header = _cells(F.try_element_at(F.col("rows"), F.lit(1)))
-    pos = F.coalesce(F.array_position(header, "Symbol").cast("int"), F.lit(0))
-    parsed = parsed.select(*keep, "has_table", "rows", pos.alias("symbol_pos"))
-    body = F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0)))
-    symbols = F.transform(body, lambda r: F.try_element_at(_cells(r), F.col("symbol_pos")))
+    # each row's cells are worked out once; the header is the first row with a Symbol cell
+    parsed = parsed.select(*keep, "has_table", F.transform("rows", _cells).alias("rows"))
+    places = F.transform("rows", lambda r: F.coalesce(F.array_position(r, "Symbol"), F.lit(0)).cast("int"))
+    parsed = parsed.select(*keep, "has_table", "rows", places.alias("places"))
+    header = F.coalesce(F.array_position(F.transform("places", lambda p: p > 0), True), F.lit(0)).cast("int")
+    parsed = parsed.select(*keep, "has_table", "rows", header.alias("header"), F.coalesce(F.get("places", header - 1), F.lit(0)).alias("symbol_pos"))
+    body = F.slice("rows", F.col("header") + 1, F.greatest(F.size("rows") - F.col("header"), F.lit(0)))
+    symbols = F.transform(body, lambda r: F.get(r, F.col("symbol_pos") - 1))
     symbols = F.array_distinct(F.filter(symbols, lambda s: s.isNotNull() & (s != "")))
     return parsed.select(
         *keep,

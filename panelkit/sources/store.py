@@ -1,8 +1,8 @@
 """Snapshots: stored tables keyed by the arguments that produced them.
 
 A snapshot lives under ``<root>/<name>/<key>/<attempt>/``. ``key`` is a digest
-of the arguments (source paths and parameters) and of the library's own code,
-so a snapshot is never reused for other arguments or by other code. Every
+of the arguments and of ``RULES_VERSION``. Arguments name each source with the
+state of its files, so new deliveries at the same path give new snapshots. Every
 build writes a new attempt folder; an attempt counts only once Spark's commit
 has written its ``_SUCCESS`` marker, so a stopped run leaves nothing that later
 looks complete. Nothing is ever deleted: readers pick the first complete
@@ -19,23 +19,12 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _code_version() -> str:
-    """Digest of the library's source files, part of every snapshot key."""
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parents[1]
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
-            digest.update(str(path.relative_to(package)).encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
+#: Raise this when a change alters what stored tables hold; older snapshots are then built anew.
+RULES_VERSION = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,6 +51,17 @@ class FileSystem:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        """Name, size and modification time of every file at or below ``path``."""
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        found, each = [], fs.listFiles(p, True)
+        while each.hasNext():
+            status = each.next()
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+        return sorted(found)
+
     def list_dirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -71,13 +71,19 @@ class FileSystem:
         )
 
 
+def source_state(spark: SparkSession, path: str) -> str:
+    """The path with a digest of its files' names, sizes and modification times."""
+    files = FileSystem(spark).files(path)
+    return f"{path}#{hashlib.sha1(json.dumps(files).encode()).hexdigest()[:16]}"
+
+
 def new_attempt_id() -> str:
     """Attempt folder names sort by creation time."""
     return f"a{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 def args_key(args: dict) -> str:
-    payload = json.dumps({"args": args, "code": CODE_VERSION}, sort_keys=True, default=str)
+    payload = json.dumps({"args": args, "rules": RULES_VERSION}, sort_keys=True, default=str)
     return hashlib.sha1(payload.encode()).hexdigest()[:16]
 
 
@@ -139,7 +145,7 @@ class Store:
 class VersionedTable:
     """A stored table kept current by copy-on-write versions.
 
-    Each applied run writes the whole new state to ``<root>/v<seq>-<run>-<attempt>/``;
+    Each applied run writes the whole new state to ``<root>/v<seq>-<run in hex>-<attempt>/``;
     a version counts once its ``_SUCCESS`` marker exists, and the highest
     complete version is current. The run ids of complete versions are the
     applied-runs record, so re-applying a run is detected and skipped, and a
@@ -161,7 +167,7 @@ class VersionedTable:
             seq, run_id, _ = parts
             path = f"{self.root}/{name}"
             if seq.isdigit() and self.fs.exists(f"{path}/_SUCCESS"):
-                out.append((int(seq), run_id, path))
+                out.append((int(seq), bytes.fromhex(run_id).decode(), path))
         return sorted(out)
 
     def applied(self) -> set[str]:
@@ -181,10 +187,8 @@ class VersionedTable:
         return self.spark.read.parquet(paths[-1]) if paths else None
 
     def commit(self, df: DataFrame, run_id: str) -> str:
-        if "-" in run_id or "/" in run_id:
-            raise ValueError("run ids may not contain '-' or '/'")
         versions = self.versions()
         seq = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/v{seq:08d}-{run_id}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{seq:08d}-{run_id.encode().hex()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -17,6 +17,8 @@ replayed micro-batch harmless.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +92,7 @@ def landed_runs(spark: SparkSession, landing: str) -> list[tuple[str, str]]:
         path = f"{landing}/{name}"
         if not fs.exists(f"{path}/_SUCCESS"):
             break
-        runs.append((name.replace("-", "").replace("=", ""), path))
+        runs.append((name, path))
     return runs
 
 
@@ -120,7 +122,9 @@ def stream_runs(
 
     Files are taken oldest first; the query processes what has arrived and
     stops (``availableNow``). Progress lives in ``checkpoint``; a micro-batch
-    replayed after a stop carries the same epoch id and is skipped.
+    replayed after a stop carries the same run id and is skipped. Run ids hold
+    the id that Spark gives each new checkpoint, so a stream that starts afresh
+    on an existing table applies everything it reads.
     """
     stream = (
         spark.readStream.schema(schema)
@@ -130,7 +134,8 @@ def stream_runs(
     )
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        target.apply(batch, f"e{epoch_id:08d}")
+        first = spark.read.text(f"{checkpoint}/metadata").first()
+        target.apply(batch, f"{json.loads(first.value)['id']} {epoch_id:08d}")
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)

@@ -35,10 +35,9 @@ def indicator_rows(
     *,
     min_obs: int,
     window: int,
-    bound_days: int | None,
 ) -> DataFrame:
     """Dense panel -> filled returns -> indicator, for the given prices."""
-    dense = panel.align_to_calendar(prices, calendar, leading=False, bound_days=bound_days, min_obs=min_obs)
+    dense = panel.align_to_calendar(prices, calendar, leading=False, min_obs=min_obs)
     feats = returns.return_features(dense, (1,)).select("ticker", "date", "ret_1d", "fwd_ret_1d")
     return indicators.add_rsi(feats, [window]).select(*INDICATOR_COLUMNS)
 
@@ -64,7 +63,6 @@ class IndicatorRefresh:
         self.universe = universe.select("ticker").distinct()
         self.start, self.end = start, end
         self.min_obs, self.window = min_obs, window
-        self.bound_days = panel.span_days(start, end)
 
     def _prices(self, state: DataFrame) -> DataFrame:
         closes = present(state).select("ticker", "date", "close")
@@ -87,7 +85,7 @@ class IndicatorRefresh:
         )
         if changed:
             fresh = indicator_rows(
-                prices, calendar, min_obs=self.min_obs, window=self.window, bound_days=self.bound_days
+                prices, calendar, min_obs=self.min_obs, window=self.window
             )
         else:
             touched = rows.filter(F.col("field") == self.closes.field).select("ticker").distinct()
@@ -97,7 +95,6 @@ class IndicatorRefresh:
                 calendar,
                 min_obs=self.min_obs,
                 window=self.window,
-                bound_days=self.bound_days,
             )
             kept = old.join(touched, "ticker", "left_anti").select(*INDICATOR_COLUMNS)
             fresh = kept.unionByName(again)

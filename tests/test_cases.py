@@ -40,7 +40,7 @@ def long_prices(spark, rows=G1, names=("AAA", "BBB", "CCC")):
 
 def dense_of(prices, leading=False, min_obs=0):
     calendar = panel.calendar_index(prices)
-    return panel.align_to_calendar(prices, calendar, leading=leading, bound_days=30, min_obs=min_obs)
+    return panel.align_to_calendar(prices, calendar, leading=leading, min_obs=min_obs)
 
 
 def rows_by_key(df, *cols):
@@ -309,7 +309,7 @@ def test_max_drawdown_by_hand(spark):
     assert got["flat"].max_drawdown_pct == 0.0
     assert got["flat"].trough_date == D(2024, 1, 1)
     assert got["flat"].peak_date == D(2024, 1, 1)
-    assert got["one"].max_drawdown_pct == 0.0 and got["one"].n_days == 1
+    assert close(got["one"].max_drawdown_pct, -20.0) and got["one"].n_days == 1  # below the starting value of 1
 
 
 def test_position_turnover_by_hand(spark):
