@@ -10,7 +10,8 @@ first ``k`` days:
 
 * ``cagr_pct = ((G(N) / G(2)) ** (252 / N) - 1) * 100`` divides by the second
   growth value (the first two daily returns drop out, yet all ``N`` days
-  count); NULL when ``N < 2`` or ``G(2) = 0``.
+  count); NULL when ``N < 2`` or ``G(2) = 0``, and like the next one when it
+  would raise a negative value to a power.
 * ``cagr_full_pct = (G(N) ** (252 / N) - 1) * 100``.
 * ``annual_return = mean(r) * 252``, ``annual_vol = stddev_samp(r) * sqrt(252)``
   and ``sharpe`` their ratio with no risk-free rate, NULL when ``N < 2`` or the
@@ -95,8 +96,9 @@ def series_metrics(daily: DataFrame, keys: Sequence[str] = ("series",)) -> DataF
     g2 = F.col("g2")
     gn = F.col("final_growth")
     exponent = F.lit(float(TRADING_DAYS)) / n
-    cagr = F.when((n >= 2) & (g2 != 0), (F.pow(F.try_divide(gn, g2), exponent) - 1.0) * 100.0)
-    cagr_full = (F.pow(gn, exponent) - 1.0) * 100.0
+    ratio = F.try_divide(gn, g2)
+    cagr = F.when((n >= 2) & (g2 != 0) & (ratio >= 0), (F.pow(ratio, exponent) - 1.0) * 100.0)
+    cagr_full = F.when(gn >= 0, (F.pow(gn, exponent) - 1.0) * 100.0)
     annual_return = F.col("mean_ret") * float(TRADING_DAYS)
     annual_vol = F.col("sd_ret") * math.sqrt(TRADING_DAYS)
     return agg.select(

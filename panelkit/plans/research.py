@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import fixed_bins, threshold_signal
@@ -49,6 +49,10 @@ RSI_EDGES = (0.0, 30.0, 70.0, 100.0)
 OVERBOUGHT = 70.0
 HIST_BINS = 50
 
+# Trailing returns by which momentum portfolios are sorted, and their number.
+MOMENTUM_LOOKBACKS = (1, 2, 5, 21, 252)
+MOMENTUM_GROUPS = 5
+
 STRATEGY_NAME = f"rsi{RSI_WINDOW}_below{int(BUY_BELOW)}"
 STUDY_COLUMNS = ("ret_1d", "fwd_ret_1d", "rsi")
 
@@ -410,6 +414,29 @@ def forward_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_features(dense, ()).select("ticker", "date", "fwd_ret_1d")
 
 
+def adjusted_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The universe panel of the vendor's adjusted closes, stored and shared with the adjusted features."""
+    dense = Research(spark, data_dir).universe_panel(field="Adj Close")
+    return dense.select("ticker", "date", F.col("close").alias("adj_close"))
+
+
+def momentum_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance of five portfolios per lookback, dealt daily by trailing adjusted return.
+
+    Group 1 holds a day's weakest tickers and 5 its strongest. All lookbacks use the same rows, those
+    with every trailing return, on dates with at least one ticker for each group.
+    """
+    feats = Research(spark, data_dir).features(lookbacks=MOMENTUM_LOOKBACKS, field="Adj Close")
+    trailing = F.array(*[F.struct(F.lit(n).alias("lookback"), F.col(f"ret_{n}d").alias("past")) for n in MOMENTUM_LOOKBACKS])
+    rows = feats.select("ticker", "date", "fwd_ret_1d", F.inline(trailing))
+    day = Window.partitionBy("lookback", "date")
+    place, size = F.row_number().over(day.orderBy("past", "ticker")), F.count("*").over(day)
+    dealt = rows.select("lookback", "date", "fwd_ret_1d", size.alias("m"), place.alias("k")).where(F.col("m") >= MOMENTUM_GROUPS)
+    group_no = (F.floor(MOMENTUM_GROUPS * (F.col("k") - 1) / F.col("m")) + 1).cast("int")
+    daily = dealt.groupBy("lookback", group_no.alias("group_no"), "date").agg(F.avg("fwd_ret_1d").alias("ret"))
+    return performance.series_metrics(daily, ["lookback", "group_no"])
+
+
 def adjusted_return_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return features computed from the vendor's adjusted close."""
     return Research(spark, data_dir).features(field="Adj Close").select(

@@ -108,3 +108,22 @@ def test_member_tables_with_a_title_row_and_numeric_entities(spark):
     page = "<table><tr><td colspan=2>Members</td></tr><tr><th>Name</th><th>Symbol</th></tr><tr><td>x</td><td>BRK&#46;B</td></tr><tr><td>y</td><td>A&#x26;B&#9999999;</td></tr></table>"
     pages = spark.createDataFrame([(1, page)], "page_id bigint, html string")
     assert {r.ticker for r in members.member_symbols(pages).collect()} == {"BRK.B", "A&B&#9999999;"}
+
+
+def test_momentum_groups_equal_a_plain_computation(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    feats = research.Research(spark, folder).features(lookbacks=research.MOMENTUM_LOOKBACKS, field="Adj Close").toPandas()
+    got = {(r.lookback, r.group_no): (r.n_days, r.final_growth) for r in research.momentum_portfolios(spark, folder).collect()}
+    want = {}
+    for n in research.MOMENTUM_LOOKBACKS:
+        growth = dict.fromkeys(range(1, 6), (0, 1.0))
+        for _, day in feats.groupby("date"):
+            m = len(day)
+            if m >= 5:
+                ordered = day.sort_values([f"ret_{n}d", "ticker"])["fwd_ret_1d"].tolist()
+                for g in growth:
+                    own = [x for k, x in enumerate(ordered) if 5 * k // m + 1 == g]
+                    growth[g] = (growth[g][0] + 1, growth[g][1] * (1 + sum(own) / len(own)))
+        want |= {(n, g): v for g, v in growth.items() if v[0]}
+    assert want and got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1]) for k in want)
