@@ -1,7 +1,8 @@
 """Prepare a training corpus: drop toxic, repeated and leaked documents, hide personal data, encode the rest.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Rows that share a ``doc_id`` count as one document: they
+stay or go together. Rows without one are never dropped.
 """
 
 from __future__ import annotations
@@ -27,9 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the lowest id of each group of near-duplicates, and one of its repeated rows."""
+    groups = near_duplicates(docs).select("doc_id", "kept")
+    copies = groups.where("NOT kept").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # whole texts are shuffled only for ids that repeat
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
+    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +46,12 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts and count their characters anew."""
-    clean = sanitise(docs).select("doc_id", F.col("clean_text").alias("text"))
-    return docs.drop("text", "n_chars").join(clean, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    clean = sanitise(docs, carried=others)
+    columns = {c: F.col("carried")[c] for c in others} | {
+        "doc_id": F.col("doc_id"), "text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")
+    }
+    return clean.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ e alone. Words at or above a threshold are removed, the values themselves become
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,22 +126,27 @@ def _cleaned(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
-def sanitise(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
-    """``(doc_id, spans, clean_text)`` for each row.
+def sanitise(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", disclosure: float = DISCLOSURE,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """``(doc_id, spans, clean_text)`` for each row, and a struct ``carried`` of the other columns that it names.
 
     ``spans`` holds start, end (exclusive), value and ``rank``, the place of its kind in ``KINDS``, in code
     points. Null texts are empty. Rows that repeat an id share its revealing words; a row with a null id
-    is searched by pattern only. Other columns are ignored.
+    is searched by pattern only. Columns that are not named are ignored.
     """
-    source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rest = [F.struct(*carried).alias("carried")] if carried else []
+    source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), *rest)
     found = find_values(source)
-    hits = stored(found.where(F.size("spans") > 0))
+    hits = stored(found.where(F.size("spans") > 0).select("id", "text", "spans"))
     holders = hits.select("id", F.explode("spans.value").alias("value"))
     telling = holders.join(revealing_terms(hits, source, disclosure), "value").groupBy("id").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(_located(F.col("text"), pattern, "term"))
     whole = found.join(telling, "id", "left").withColumn("spans", F.sort_array(F.concat("spans", terms)))
-    return whole.select(F.col("id").alias(id_column), "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean_text"))
+    clean = _cleaned(F.col("text"), F.col("spans")).alias("clean_text")
+    return whole.select(F.col("id").alias(id_column), "spans", clean, *(["carried"] if carried else []))
 
 
 def spelled(spans: Column) -> Column:
