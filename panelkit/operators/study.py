@@ -4,8 +4,7 @@ All statistics are single aggregates with partial (map-side) combination:
 moments for correlation and regression, counts per bin or band, and
 mergeable quantile sketches for approximate quartiles. Only scalars or a
 fixed number of rows (one per bin, band or column) reach the driver or a
-single task, except the exact quartiles of :func:`describe`, which need the
-distinct values of a column in one place (see its docstring).
+single task; exact quartiles sort just the values close to them.
 """
 
 from __future__ import annotations
@@ -141,24 +140,64 @@ def _per_column(df: DataFrame, columns: Sequence[str], stats) -> DataFrame:
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def quantiles(df: DataFrame, columns: Sequence[str], shares: dict[str, float], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles, one row per column with values: ``column`` and one field per entry of ``shares``.
+
+    The quantile of share ``q`` is the value at 0-based position ``(n - 1) * q``, interpolated between
+    neighbours. A sketch cuts each column closely around every quantile, exact counts between the cuts
+    tell which stretch holds a position, and only that stretch is sorted. An inexact cut makes a stretch
+    longer but never a result wrong. The cuts, two per quantile, are read on the driver.
+    """
+    around = [min(max(q + side / accuracy, 0.0), 1.0) for q in shares.values() for side in (-2, 2)]
+    cuts = df.agg(*[F.percentile_approx(c, around, accuracy).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+
+    def placed(column: str, edges: Sequence[float] | None) -> F.Column:
+        x = F.col(column).cast("double")
+        stretch = sum([(x > e).cast("int") for e in sorted(set(edges or []))], F.lit(0))
+        return F.struct(F.lit(column).alias("column"), stretch.alias("stretch"), x.alias("x"))
+
+    values = df.select(F.inline(F.array(*map(placed, columns, cuts)))).filter(F.col("x").isNotNull())
+    whole = Window.partitionBy("column")
+    counts = values.groupBy("column", "stretch").agg(F.count(F.lit(1)).alias("n")).select(
+        "column", "stretch", "n",
+        (F.sum("n").over(whole.orderBy("stretch")) - F.col("n")).alias("before"),
+        F.sum("n").over(whole).alias("total"),
+    )
+    share = F.explode(F.array(*[F.struct(F.lit(k).alias("name"), F.lit(q).alias("q")) for k, q in shares.items()]))
+    position = (F.col("total") - 1) * F.col("share.q")
+    wanted = (
+        counts.withColumn("share", share)
+        .withColumn("rank", F.explode(F.array(F.floor(position), F.floor(position) + 1)))
+        .withColumn("weight", 1 - F.abs(position - F.col("rank")))
+        .filter("weight > 0 AND rank >= before AND rank < before + n")
+        .select("column", "stretch", F.col("share.name").alias("name"), (F.col("rank") - F.col("before")).alias("at"), "weight")
+    )
+    # at most two ranks per quantile and column are wanted
+    inside = values.join(F.broadcast(wanted.select("column", "stretch").distinct()), ["column", "stretch"])
+    along = Window.partitionBy("column", "stretch").orderBy("x")
+    ranked = inside.groupBy("column", "stretch", "x").agg(F.count(F.lit(1)).alias("n")).withColumn("end", F.sum("n").over(along))
+    found = ranked.join(F.broadcast(wanted), ["column", "stretch"]).filter("at < end AND at >= end - n")
+    return found.groupBy("column").agg(
+        *[F.sum(F.when(F.col("name") == k, F.col("weight") * F.col("x"))).alias(k) for k in shares]
+    )
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample sd, min, exact interpolated quartiles and max.
 
-    Quartiles use the linear interpolation of position ``(n - 1) * q`` among
-    sorted values. Exact quantiles hold each column's distinct values in one
-    task; for very large inputs use :func:`approx_quartiles`.
+    Reads ``df`` several times, so pass a stored table.
     """
     stats = [
         ("n", lambda c: F.count(c).cast("bigint")),
         ("mean", F.avg),
         ("std", F.stddev_samp),
         ("min", F.min),
-        ("p25", lambda c: F.percentile(c, 0.25)),
-        ("p50", lambda c: F.percentile(c, 0.5)),
-        ("p75", lambda c: F.percentile(c, 0.75)),
         ("max", F.max),
     ]
-    return _per_column(df, columns, stats)
+    quartiles = quantiles(df, columns, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return _per_column(df, columns, stats).join(F.broadcast(quartiles), "column", "left").select(
+        "column", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -193,7 +232,8 @@ def threshold_entries(df: DataFrame, signal: str, below: float) -> DataFrame:
 
 
 def study_summary(
-    df: DataFrame,
+    table: DataFrame,
+    pairs: DataFrame,
     signal: str,
     target: str,
     bins: int,
@@ -203,15 +243,15 @@ def study_summary(
 ) -> DataFrame:
     """Histogram, pair count, correlation, band means and screen summary.
 
-    Long form ``(section, label, value)``, built from one persisted input.
+    Long form ``(section, label, value)``. ``pairs`` holds the complete pairs
+    of ``table``; both are read several times, so pass stored tables.
     """
-    table = df.persist()
     hist = histogram(table, signal, bins).select(
         F.lit("histogram").alias("section"),
         F.format_string("bin %02d [%.6f, %.6f)", "bin", "lower", "upper").alias("label"),
         F.col("n").cast("double").alias("value"),
     )
-    pairs = complete_pairs(table, signal, target).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+    paired = pairs.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("pairs").alias("section"), F.lit("n_pairs").alias("label"), "value"
     )
     corr = correlation_matrix(table, [signal, target]).select(
@@ -240,4 +280,4 @@ def study_summary(
             )
         ).alias("kv")
     ).select(F.lit("oversold").alias("section"), "kv.label", "kv.value")
-    return hist.unionByName(pairs).unionByName(corr).unionByName(bands).unionByName(oversold)
+    return hist.unionByName(paired).unionByName(corr).unionByName(bands).unionByName(oversold)

@@ -211,6 +211,11 @@ class Research:
     def rsi(self) -> DataFrame:
         return self.rsi_table()
 
+    def study_pairs(self) -> DataFrame:
+        """Stored indicator values with the next day's return, the points of the study's scatter plot."""
+        args = {**self.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"), "rsi": RSI_WINDOW}
+        return self.store.snapshot("rsi_study_pairs", args, lambda: study.complete_pairs(self.rsi, "rsi", "fwd_ret_1d"))
+
     # ---- backtest ------------------------------------------------------
 
     def strategy_daily(self) -> DataFrame:
@@ -799,11 +804,12 @@ def rsi_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole indicator study as one long table of labelled figures.
 
     ``section`` is histogram, pairs, correlation, bands or oversold; ``label``
-    names the figure and ``value`` holds it.
+    names the figure and ``value`` holds it. The scatter pairs are stored beside
+    the indicator table as ``rsi_study_pairs``.
     """
-    table = Research(spark, data_dir).rsi
+    r = Research(spark, data_dir)
     return study.study_summary(
-        table, "rsi", "fwd_ret_1d", HIST_BINS, RSI_EDGES, BUY_BELOW, STUDY_COLUMNS
+        r.rsi, r.study_pairs(), "rsi", "fwd_ret_1d", HIST_BINS, RSI_EDGES, BUY_BELOW, STUDY_COLUMNS
     )
 
 

@@ -110,12 +110,6 @@ def member_symbols(pages: DataFrame) -> DataFrame:
     return exploded.filter(F.col("ticker").isNotNull())
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each list url (ties: larger ``page_id``)."""
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return pages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def exclude_share_class(df: DataFrame, column: str = "ticker", mark: str = SHARE_CLASS_MARK) -> DataFrame:
     """Drop symbols that contain ``mark`` anywhere (``X.B`` and ``X.BC`` go)."""
     return df.filter(~F.col(column).contains(mark))
@@ -124,13 +118,14 @@ def exclude_share_class(df: DataFrame, column: str = "ticker", mark: str = SHARE
 def current_universe(pages: DataFrame) -> DataFrame:
     """Symbols on the latest fetch of each list, share classes excluded.
 
-    ``(ticker, n_lists)``: ``n_lists`` counts the urls whose latest page lists
-    the symbol. Only latest pages are parsed.
+    ``(ticker, n_lists)``: ``n_lists`` counts the urls whose latest page (ties:
+    larger ``page_id``) lists the symbol. Pages are parsed where they are read,
+    so only symbols are shuffled, never HTML.
     """
-    latest = latest_pages(pages.select("page_id", "url", "fetched_at", "html"))
-    symbols = member_symbols(latest)
+    parsed = parse_member_table(pages.select("page_id", "url", "fetched_at", "html"))
+    latest = parsed.groupBy("url").agg(F.max_by("symbols", F.struct("fetched_at", "page_id")).alias("symbols"))
     return (
-        exclude_share_class(symbols)
+        exclude_share_class(latest.select(F.explode("symbols").alias("ticker")))
         .groupBy("ticker")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_lists"))
     )
@@ -142,50 +137,37 @@ def validate_member_pages(pages: DataFrame) -> DataFrame:
     ``status``: ``no_table``, ``no_symbol_column`` or ``ok``. ``is_latest``
     marks the latest fetch of its url.
     """
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    meta = pages.select(
-        "page_id", "url", (F.row_number().over(w) == 1).alias("is_latest"), "html"
-    )
-    parsed = parse_member_table(meta)
+    parsed = parse_member_table(pages.select("page_id", "url", "fetched_at", "html"))
     status = (
         F.when(~F.col("has_table"), "no_table")
         .when(F.col("symbol_pos") == 0, "no_symbol_column")
         .otherwise("ok")
     )
-    return parsed.select(
+    share_classes = F.filter("symbols", lambda s: s.contains(SHARE_CLASS_MARK))
+    counted = parsed.select(
         "page_id",
         "url",
+        "fetched_at",
         status.alias("status"),
         F.size("symbols").cast("bigint").alias("n_symbols"),
-        F.size(F.filter("symbols", lambda s: s.contains(SHARE_CLASS_MARK))).cast("bigint").alias(
-            "n_share_class"
-        ),
-        "is_latest",
+        F.size(share_classes).cast("bigint").alias("n_share_class"),
     )
+    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    return counted.withColumn("is_latest", F.row_number().over(w) == 1).drop("fetched_at")
 
 
 def membership_changes(pages: DataFrame) -> DataFrame:
-    """Symbols added to and removed from each list between consecutive fetches."""
+    """Symbols added to and removed from each list between consecutive fetches.
+
+    Each page is parsed once and its symbols are compared with those of the page before.
+    """
+    parsed = parse_member_table(pages.select("url", "page_id", "fetched_at", "html"))
     w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    order = pages.select(
-        "url", "page_id", "fetched_at", F.lag("page_id").over(w).alias("prev_page_id")
-    ).filter(F.col("prev_page_id").isNotNull())
-    symbols = member_symbols(pages.select("page_id", "html"))
-    now = symbols.withColumnRenamed("page_id", "sym_page")
-    added = (
-        order.join(now, order.page_id == now.sym_page)
-        .select("url", "page_id", "fetched_at", "prev_page_id", "ticker")
-        .join(
-            symbols.withColumnRenamed("page_id", "prev_page_id"),
-            ["prev_page_id", "ticker"],
-            "left_anti",
-        )
-        .select("url", "page_id", "fetched_at", "ticker", F.lit("added").alias("change"))
-    )
-    removed = (
-        order.join(now, order.prev_page_id == now.sym_page)
-        .select("url", "page_id", "fetched_at", "ticker")
-        .join(symbols, ["page_id", "ticker"], "left_anti")
-        .select("url", "page_id", "fetched_at", "ticker", F.lit("removed").alias("change"))
-    )
-    return added.unionByName(removed)
+    pairs = parsed.select("url", "page_id", "fetched_at", "symbols", F.lag("symbols").over(w).alias("before"))
+
+    def marked(symbols: Column, change: str) -> Column:
+        return F.transform(symbols, lambda s: F.struct(s.alias("ticker"), F.lit(change).alias("change")))
+
+    added = marked(F.array_except("symbols", "before"), "added")
+    removed = marked(F.array_except("before", "symbols"), "removed")
+    return pairs.filter(F.col("before").isNotNull()).select("url", "page_id", "fetched_at", F.inline(F.concat(added, removed)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,26 @@ def test_describe_uses_interpolated_quartiles(spark):
     assert close(d.std, 1.290994) and (d.p25, d.p50, d.p75) == (1.75, 2.5, 3.25)
 
 
+def test_quantiles_are_exact_for_ties_nulls_and_rough_cuts(spark):
+    rng = np.random.default_rng(3)
+    many = rng.normal(size=5000)
+    ties = np.round(many)
+    rows = [(float(a), float(b) if i % 3 else None, None) for i, (a, b) in enumerate(zip(many, ties))]
+    df = spark.createDataFrame(rows, "many double, ties double, none double").repartition(7)
+    shares = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1.0}
+    kept = ties[np.arange(len(ties)) % 3 > 0]
+    for accuracy in (10_000, 20):
+        got = {r["column"]: r for r in study.quantiles(df, ["many", "ties", "none"], shares, accuracy).collect()}
+        assert set(got) == {"many", "ties"}
+        for column, values in (("many", many), ("ties", kept)):
+            assert np.allclose([got[column][k] for k in shares], np.quantile(values, list(shares.values())))
+
+
+def test_describe_of_no_rows_counts_zero(spark):
+    d = study.describe(spark.createDataFrame([], "x double"), ["x"]).first()
+    assert d.n == 0 and d.p50 is None and d.max is None
+
+
 def test_correlation_skips_incomplete_pairs_and_constants(spark):
     df = spark.createDataFrame([(1.0, 1.0, 7.0), (2.0, 2.0, 7.0), (3.0, 3.0, 7.0), (None, 9.0, 7.0)], "x double, y double, c double")
     m = {(r.col_a, r.col_b): r.corr for r in study.correlation_matrix(df, ["x", "y", "c"]).collect()}

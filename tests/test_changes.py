@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,13 @@ def test_momentum_groups_equal_a_plain_computation(spark, data_root):
         want |= {(n, g): v for g, v in growth.items() if v[0]}
     assert want and got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1]) for k in want)
+
+
+def test_study_counts_its_stored_pairs_and_quartiles(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    figures = {(r.section, r.label): r.value for r in research.rsi_study(spark, folder).collect()}
+    pairs = research.Research(spark, folder).study_pairs()
+    assert figures["pairs", "n_pairs"] == pairs.count() > 0
+    low = [r.rsi for r in research.oversold_rows(spark, folder).collect()]
+    assert figures["oversold", "rsi.n"] == len(low)
+    assert np.isclose(figures["oversold", "rsi.p25"], np.quantile(low, 0.25))
