@@ -6,14 +6,15 @@ Each run first merges into the stored close state (see
 * the trading calendar is recomputed from the universe's current closes; if
   it changed, every ticker's calendar lags may have moved, so all tickers are
   recomputed;
-* otherwise only tickers that the run delivered closes for are recomputed,
+* otherwise only tickers that joined the universe since the last run, or that
+  this run delivered closes for, are recomputed,
   each over its whole history (the indicator's signed means may reach back
-  arbitrarily far, so a ticker's history is never cut), and every other
-  ticker's rows are carried over unchanged.
+  arbitrarily far, so a ticker's history is never cut), tickers that left the
+  universe are dropped, and every other ticker's rows are carried over unchanged.
 
 The result after any sequence of runs equals the indicator table computed
-from scratch over all deliveries. Versions of the indicator table and its
-calendar share run ids, so an applied run is skipped and a restart resumes
+from scratch over all deliveries. Versions of the indicator table, its
+calendar and its universe share run ids, so an applied run is skipped and a restart resumes
 after the last complete run.
 """
 
@@ -60,6 +61,7 @@ class IndicatorRefresh:
         self.closes = CloseUpsert(spark, f"{root}/closes")
         self.table = VersionedTable(spark, f"{root}/indicator")
         self.calendars = VersionedTable(spark, f"{root}/calendar")
+        self.members = VersionedTable(spark, f"{root}/members")
         self.universe = universe.select("ticker").distinct()
         self.start, self.end = start, end
         self.min_obs, self.window = min_obs, window
@@ -79,7 +81,8 @@ class IndicatorRefresh:
         old = self.table.current()
         last_run = self.table.latest_run()
         old_calendar = None if last_run is None else self.calendars.of_run(last_run)
-        changed = old is None or old_calendar is None or not (
+        old_members = None if last_run is None else self.members.of_run(last_run)
+        changed = old is None or old_calendar is None or old_members is None or not (
             calendar.select("date").exceptAll(old_calendar.select("date")).isEmpty()
             and old_calendar.select("date").exceptAll(calendar.select("date")).isEmpty()
         )
@@ -89,16 +92,18 @@ class IndicatorRefresh:
             )
         else:
             touched = rows.filter(F.col("field") == self.closes.field).select("ticker").distinct()
-            touched = touched.join(self.universe, "ticker", "left_semi")
+            joined = self.universe.join(old_members, "ticker", "left_anti")
+            touched = touched.join(self.universe, "ticker", "left_semi").union(joined).distinct()
             again = indicator_rows(
                 panel.restrict_tickers(prices, touched),
                 calendar,
                 min_obs=self.min_obs,
                 window=self.window,
             )
-            kept = old.join(touched, "ticker", "left_anti").select(*INDICATOR_COLUMNS)
+            kept = old.join(self.universe, "ticker", "left_semi").join(touched, "ticker", "left_anti").select(*INDICATOR_COLUMNS)
             fresh = kept.unionByName(again)
         self.calendars.commit(calendar.select("date"), run_id)
+        self.members.commit(self.universe, run_id)
         self.table.commit(fresh, run_id)
         for df in (rows, prices, calendar):
             df.unpersist()

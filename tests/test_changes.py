@@ -13,6 +13,7 @@ from panelkit.operators import backtest, performance
 from panelkit.plans import research
 from panelkit.sources import csv_panel, members
 from panelkit.streaming.closes import CloseUpsert, apply_landed_runs, stream_runs
+from panelkit.streaming.indicators import IndicatorRefresh
 
 TABLES = ("member_pages", "price_requests", "strategy_specs")
 BARS = "ticker string, trade_date date, field string, value double, batch_id bigint, received_at timestamp_ntz"
@@ -138,3 +139,23 @@ def test_study_counts_its_stored_pairs_and_quartiles(spark, data_root):
     low = [r.rsi for r in research.oversold_rows(spark, folder).collect()]
     assert figures["oversold", "rsi.n"] == len(low)
     assert np.isclose(figures["oversold", "rsi.p25"], np.quantile(low, 0.25))
+
+
+def test_refresh_follows_the_universe_and_equals_a_full_build(spark, tmp_path):
+    def refresh(folder: str, tickers: str) -> IndicatorRefresh:
+        universe = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+        return IndicatorRefresh(spark, f"{tmp_path}/{folder}", universe, start="2024-01-01", end="2025-01-01", min_obs=3, window=2)
+
+    days = range(1, 13)
+    first = [bar(t, d, 10.0 + (d * k) % 7) for k, t in enumerate("ABCD", 2) for d in days]
+    correction = [bar("A", 5, 99.0, 10**9 + 1)]
+    step = refresh("stepwise", "ABC")
+    assert step.apply(spark.createDataFrame(first, BARS), "one")
+    step = refresh("stepwise", "ABD")
+    assert step.apply(spark.createDataFrame(correction, BARS), "two")
+    assert not step.apply(spark.createDataFrame(correction, BARS), "two")
+    whole = refresh("whole", "ABD")
+    whole.apply(spark.createDataFrame(first + correction, BARS), "all")
+    rows = sorted(map(tuple, step.current().collect()), key=str)
+    assert rows == sorted(map(tuple, whole.current().collect()), key=str)
+    assert {r[0] for r in rows} == set("ABD")
