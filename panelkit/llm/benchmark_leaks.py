@@ -1,14 +1,14 @@
-"""Benchmark items that occur in documents, exactly or nearly, found by SimHash over item-sized windows.
+"""Benchmark items that occur in documents, exactly or nearly, found by prefix filtering of word windows.
 
 1. The benchmark is summed up in a bit table of fixed size: which five-word runs occur in items of
    which length. A window can only be similar enough to an item if nearly all its runs are in the
    table, so one pass over the texts leaves the windows around possible leaks. The table has the same
    size for any benchmark and never misses a run.
-2. Each such window gets a 128-bit SimHash of its words. Fingerprints within 15 bits of an item's agree
-   in one of eight 16-bit blocks up to one bit, so a join on blocks, with the items' one-bit
-   neighbours, finds every pair within that radius.
-3. Pairs within the radius are confirmed by the exact similarity of their five-word runs, each
-   weighted by how often it occurs.
+2. Runs have one order everywhere. If a window and an item are similar enough, they share one of the
+   first few runs of each, as many as may be missing and one more. A join on these runs finds every
+   such pair.
+3. Pairs are confirmed by the exact similarity of their five-word runs, each weighted by how often it
+   occurs.
 """
 
 from __future__ import annotations
@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from panelkit.llm.words import SHINGLE_WORDS, Words, find_words, mix, shingles, string_slices
 
 TABLE_BITS = 24
-BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
 
 _SECOND = np.uint64(0xA0761D6478BD642F)
-_WINDOW = "id long, start int, words int, runs binary, high long, low long"
+_WINDOW = "id long, start int, words int, size int, runs binary, keys array<long>"
 
 
 def _slots(run: np.ndarray, words: int) -> np.ndarray:
@@ -39,12 +37,17 @@ def _any_slots(run: np.ndarray) -> np.ndarray:
     return (run >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def simhash(word_hashes: np.ndarray) -> tuple[int, int]:
-    """128-bit fingerprint of a bag of words as two signed longs."""
-    both = np.stack([word_hashes, mix(word_hashes ^ _SECOND)], axis=1)
-    bits = np.unpackbits(np.ascontiguousarray(both).view(np.uint8), axis=1)
-    high, low = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(word_hashes)).view(np.int64)
-    return int(high), int(low)
+def leading_runs(run: np.ndarray, size: int, similarity: float) -> np.ndarray:
+    """Keys of the first runs in hash order, of which similar windows for items of ``size`` words share one.
+
+    The second and later places of a run count as runs of their own.
+    """
+    value = np.sort(run)
+    first = np.searchsorted(value, value)
+    nth = (np.arange(len(value)) - first).astype(np.uint64)
+    token = np.sort(mix(value + nth * _SECOND))
+    missing = len(run) - int(np.ceil(similarity * len(run) - 1e-9))
+    return mix(token[: missing + 1] + np.uint64(size)).view(np.int64)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray]]:
@@ -56,20 +59,24 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, np.ndarray, np.n
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * 6
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "start", "words", "runs", "high", "low"])
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "start", "words", "size", "runs", "keys"])
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items(similarity: float):
     """Each benchmark item as the one window that it is."""
-    for batch in batches:
-        rows = []
-        for row, words, run, at in _texts(batch):
-            for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                if b > a:
-                    own = run[np.searchsorted(at, a) : np.searchsorted(at, b)]
-                    rows.append((batch.column(0)[row + i].as_py(), 0, int(b - a), own.tobytes(), *simhash(words.value[a:b])))
-        yield _rows(rows)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, words, run, at in _texts(batch):
+                for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+                    if b > a:
+                        own, size = run[np.searchsorted(at, a) : np.searchsorted(at, b)], int(b - a)
+                        rows.append((batch.column(0)[row + i].as_py(), 0, size, size, own.tobytes(), leading_runs(own, size, similarity)))
+            yield _rows(rows)
+
+    return found
 
 
 def _table_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +97,7 @@ def _windows(table, sizes: list[int], similarity: float):
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(table.value.view(np.uint8), bitorder="little").view(bool)
-        share = 2 * similarity / (1 + similarity)  # of two sets this similar, each holds so much of the other
+        share = similarity / (1 + similarity)  # two sets this similar have so much of their summed sizes in common
         for batch in batches:
             rows = []
             for row, words, run, at in _texts(batch):
@@ -101,15 +108,18 @@ def _windows(table, sizes: list[int], similarity: float):
                     lo, hi = np.searchsorted(at, [a, b])
                     own = hit[np.searchsorted(text, i) : np.searchsorted(text, i, "right")]
                     for size in sizes:
-                        n = max(size - SHINGLE_WORDS + 1, 1)
-                        if size > b - a or len(own) < share * n or (size < SHINGLE_WORDS and size != b - a):
+                        length = min(size, int(b - a))
+                        n = max(length - SHINGLE_WORDS + 1, 1)
+                        least = share * (n + max(size - SHINGLE_WORDS + 1, 1)) - 1e-9
+                        if size > b - a or least > min(n, len(own)) or (min(size, length) < SHINGLE_WORDS and size != b - a):
                             continue
                         fits = np.zeros(hi - lo + 1, np.int64)
                         fits[own - lo + 1] = known[_slots(run[own], size) + (1 << TABLE_BITS)]
                         total = np.cumsum(fits)
-                        for s in np.flatnonzero(total[n:] - total[:-n] >= share * n - 1e-9):
-                            rows.append((batch.column(0)[row + int(i)].as_py(), int(s), size, run[lo + s : lo + s + n].tobytes(),
-                                         *simhash(words.value[a + s : a + s + size])))
+                        for s in np.flatnonzero(total[n:] - total[:-n] >= least):
+                            window = run[lo + s : lo + s + n]
+                            rows.append((batch.column(0)[row + int(i)].as_py(), int(s), length, size, window.tobytes(),
+                                         leading_runs(window, size, similarity)))
                 if len(rows) > 5000:
                     yield _rows(rows)
                     rows = []
@@ -139,13 +149,6 @@ def _confirm(similarity: float):
     return confirmed
 
 
-def _blocks(high: str, low: str) -> F.Column:
-    """The eight 16-bit blocks of a fingerprint, each with its number above it."""
-    return F.array(*[
-        F.shiftright(F.col(high if i < 4 else low), 16 * (i % 4)).bitwiseAND(0xFFFF) + F.lit(i << 16) for i in range(BLOCKS)
-    ])
-
-
 def benchmark_leaks(
     documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text", similarity: float = 0.8,
@@ -159,24 +162,15 @@ def benchmark_leaks(
     spark = documents.sparkSession
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    items = items.distinct().mapInArrow(_items, _WINDOW)
+    items = items.distinct().mapInArrow(_items(similarity), _WINDOW)
     bits = items.mapInArrow(_table_bits, "part long, bits long").groupBy("part").agg(F.bit_or("bits").alias("bits")).toPandas()
     table = np.zeros(2 << (TABLE_BITS - 6), np.int64)
     table[bits["part"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     sizes = sorted(r.words for r in items.select("words").distinct().toLocalIterator())
     windows = source.mapInArrow(_windows(spark.sparkContext.broadcast(table), sizes, similarity), _WINDOW)
 
-    flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(16)])
-    near = items.select(
-        F.col("id").alias("item_id"), F.col("words").alias("item_words"), F.col("runs").alias("item_runs"), F.col("high").alias("item_high"),
-        F.col("low").alias("item_low"), F.explode(_blocks("high", "low")).alias("block"),
-    ).withColumn("block", F.explode(F.transform(flips, lambda f: F.col("block").bitwiseXOR(f))))
-    distance = F.bit_count(F.col("high").bitwiseXOR(F.col("item_high"))) + F.bit_count(F.col("low").bitwiseXOR(F.col("item_low")))
-    pairs = (
-        windows.withColumn("block", F.explode(_blocks("high", "low"))).join(near, "block")
-        .where((distance <= RADIUS) & (F.col("words") == F.col("item_words")))
-        .select("id", "item_id", "start", "words", "runs", "item_runs")
-    )
+    near = items.select(F.col("id").alias("item_id"), F.col("runs").alias("item_runs"), F.explode("keys").alias("key"))
+    pairs = windows.withColumn("key", F.explode("keys")).join(near, "key").select("id", "item_id", "start", "words", "runs", "item_runs")
     checked = pairs.mapInArrow(_confirm(similarity), "id long, item_id long, start int, words int, similarity double")
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "words")).alias("best")
     return checked.groupBy("id", "item_id").agg(best).select(

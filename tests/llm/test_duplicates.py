@@ -91,3 +91,15 @@ def test_leaks_of_whole_and_slightly_edited_items(spark):
     assert set(rows) == {(1, 1), (3, 3), (4, 4), (7, 0)}
     assert rows[1, 1].start_word == 50 and rows[1, 1].similarity == 1 and rows[3, 3].similarity == pytest.approx(55 / 57)
     assert benchmark_leaks(table.limit(0), bench).count() == benchmark_leaks(table, bench.limit(0)).count() == 0
+
+
+def test_every_leak_at_the_least_similarity_is_found(spark):
+    items = {i: prose(15 + i % 45) for i in range(900)}
+    docs, want = [], set()
+    for i, item in items.items():
+        runs = len(item) - 4
+        changed = next(c for c in range(runs, -1, -1) if (runs - c) >= 0.8 * (runs + c))
+        docs.append((i, " ".join(item[: len(item) - changed] + prose(changed + 30))))
+        want.add((i, i))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
