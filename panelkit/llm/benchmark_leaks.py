@@ -3,7 +3,7 @@
 1. The benchmark is summed up in a bit table of fixed size: which five-word runs occur in items of
    which length. A window can only be similar enough to an item if nearly all its runs are in the
    table, so one pass over the texts leaves the windows around possible leaks. The table has the same
-   size for any benchmark and never misses a run.
+   size for any benchmark and never misses a run. A text shorter than an item is one window as it is.
 2. Runs have one order everywhere. If a window and an item are similar enough, they share one of the
    first few runs of each, as many as may be missing and one more. A join on these runs finds every
    such pair.
@@ -111,7 +111,7 @@ def _windows(table, sizes: list[int], similarity: float):
                         length = min(size, int(b - a))
                         n = max(length - SHINGLE_WORDS + 1, 1)
                         least = share * (n + max(size - SHINGLE_WORDS + 1, 1)) - 1e-9
-                        if size > b - a or least > min(n, len(own)) or (min(size, length) < SHINGLE_WORDS and size != b - a):
+                        if least > min(n, len(own)) or (min(size, length) < SHINGLE_WORDS and size != b - a):
                             continue
                         fits = np.zeros(hi - lo + 1, np.int64)
                         fits[own - lo + 1] = known[_slots(run[own], size) + (1 << TABLE_BITS)]
@@ -155,7 +155,8 @@ def benchmark_leaks(
 ) -> DataFrame:
     """``(doc_id, item_id, start_word, n_words, similarity)`` for each item that a document holds.
 
-    The row tells the most similar window, the earliest of equals. Items of fewer than five words
+    The row tells the most similar window, the earliest of equals. Windows are as long as the item, or the
+    whole text if that is shorter. Items of fewer than five words
     match only a document made of just these words. Null or wordless texts on either side, rows with
     a null id and other columns are ignored; repeated rows give one row; empty tables give an empty one.
     """

@@ -93,6 +93,14 @@ def test_leaks_of_whole_and_slightly_edited_items(spark):
     assert benchmark_leaks(table.limit(0), bench).count() == benchmark_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_leak_of_an_item_that_is_longer_than_the_document(spark):
+    items = {1: prose(38), 2: prose(30)}
+    docs = [(1, " ".join(items[1][:-1])), (2, " ".join(items[2][:20])), (3, " ".join(items[1][:3]))]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    (row,) = found.collect()
+    assert (row.doc_id, row.item_id, row.start_word, row.n_words) == (1, 1, 0, 37) and row.similarity == pytest.approx(33 / 34)
+
+
 def test_every_leak_at_the_least_similarity_is_found(spark):
     items = {i: prose(15 + i % 45) for i in range(900)}
     docs, want = [], set()
