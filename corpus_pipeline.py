@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near-duplicates, and one of its repeated rows."""
-    groups = near_duplicates(docs).select("doc_id", "kept")
+    groups = near_duplicates(docs, percent=80).select("doc_id", "kept")
     copies = groups.where("NOT kept").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     # whole texts are shuffled only for ids that repeat

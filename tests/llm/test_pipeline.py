@@ -38,3 +38,10 @@ def test_each_stage_drops_its_own_documents_and_keeps_the_rest(spark, tmp_path):
     assert row.carried == 304 and row.n_chars == len(row.text) and "@" not in row.text
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    # 90 of 110 runs of five words are shared: a similarity of 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{i}" for i in range(10)]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()] == [1]
