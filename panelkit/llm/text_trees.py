@@ -3,7 +3,8 @@
 Blank lines part sections and line breaks part paragraphs. A paragraph's node is the SHA-256 of its text,
 a section's that of its paragraphs' nodes, and the root's that of its sections' nodes, so equal roots mean
 equal texts and unequal nodes lead to the edits. Below each paragraph the fingerprint lists 24-bit marks
-of its runs of four words, which tell how much of a changed paragraph is still the same.
+of its runs of words, which tell how much of a changed paragraph is still the same. A run ends at a word
+whose hash is a multiple of five, so runs after an inserted or deleted word stay as they were.
 
 A fingerprint reads ``root:section;section``; a section is ``paragraph,paragraph`` and a paragraph is the
 first 12 digits of its node, ``-`` and the marks of its runs, six digits each.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RUN = r"\s*+(?:\S++\s*+){1,4}+"
+_RUN_WORDS = 5
 _NODE, _MARK = 12, 6
 
 
@@ -28,8 +29,13 @@ def fingerprint(text: Column) -> Column:
     def mark(run: Column) -> Column:
         return F.right(F.lpad(F.hex(F.xxhash64(run)), 16, "0"), F.lit(_MARK))
 
+    def ended(word: Column) -> Column:
+        return F.concat(word, F.when(F.xxhash64(word) % _RUN_WORDS == 0, "\n").otherwise(" "))
+
     def paragraph(line: Column) -> Column:
-        marks = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_RUN), F.lit(0)), mark), "")
+        words = F.regexp_extract_all(line, F.lit(r"\S++"), F.lit(0))
+        runs = F.filter(F.split(F.array_join(F.transform(words, ended), ""), "\n", -1), lambda run: run != "")
+        marks = F.array_join(F.transform(runs, mark), "")
         return F.struct(_digest(line).alias("node"), marks.alias("marks"))
 
     def section(part: Column) -> Column:

@@ -18,6 +18,13 @@ def test_fingerprints_tell_equality_likeness_and_place(spark):
     assert out[3].like == 1 and all(0 <= r.like <= 1 for r in out)
 
 
+def test_one_word_more_or_less_leaves_most_runs_alike(spark):
+    words = [f"word{i * i}" for i in range(400)]
+    rows = [(" ".join(words), " ".join(edited)) for edited in (["new", *words], words[1:], words[:9] + ["new"] + words[9:])]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert all(r[0] > 0.9 for r in df.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect())
+
+
 def test_visible_text_leaves_markup_out():
     page = "<HTML><head><title>T</title></head><body><script>var a='<p>';</script><p>A &amp; <b>b</b></p><!-- no --><ul><li>x<li>y</ul>1 < 2</body>"
     assert visible_text(page) == "A & b\nx\ny\n1 < 2"
