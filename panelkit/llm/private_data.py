@@ -1,7 +1,7 @@
 """Personal data in texts, and the words that give it away, with built-in functions only.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern. Words that keep appearing
-beside one of these values reveal it even after the value is gone. How strongly they do is estimated
+in documents with one of these values reveal it even after the value is gone. How strongly they do is estimated
 from the corpus: with p(e) the share of documents that hold value e and p(e|t) the share among
 documents with word t, the disclosure of e by t is their pointwise mutual information relative to the
 information in e, ``1 - log p(e|t) / log p(e)``: 0 for an unrelated word and 1 for one that occurs with
@@ -19,7 +19,6 @@ from panelkit.llm.lineage import stored
 
 DISCLOSURE = 0.8
 CONTEXTS = 3
-BESIDE = 64
 
 #: Runs of the same characters are taken whole and once, so that long runs need linear time.
 PATTERNS = {
@@ -91,18 +90,19 @@ def revealing_terms(hits: DataFrame, corpus: DataFrame, disclosure: float = DISC
     """``(value, term)`` for each word that discloses a value.
 
     ``hits`` has ``id``, ``text`` and ``spans`` of the texts with personal data, ``corpus`` the ``text`` of all.
-    Candidates stand within ``BESIDE`` characters of the value in at least ``contexts`` different
-    surroundings, so copies of one text are no evidence. Their document counts cover the whole corpus.
+    Candidates stand anywhere in at least ``contexts`` different texts with the value, so copies of one
+    text are no evidence. Their document counts cover the whole corpus.
     """
-    text, span = F.col("text"), F.col("span")
-    before = F.greatest(span["start"] - BESIDE, F.lit(0))
-    sides = F.concat_ws("\n", F.substring(text, before + 1, span["start"] - before), F.substring(text, span["end"] + 1, F.lit(BESIDE)))
-    places = hits.select("id", "text", F.explode("spans").alias("span")).select("id", span["value"].alias("value"), sides.alias("beside"))
-    held = places.groupBy("value").agg(F.countDistinct("id").alias("holders"), F.countDistinct("beside").alias("surroundings"))
-    near = places.join(held.where(F.col("surroundings") >= contexts), "value").withColumn(
-        "term", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("beside"), F.lit(_WORD), F.lit(0)))))
-    candidates = near.groupBy("value", "term").agg(
-        F.countDistinct("beside").alias("met"), F.countDistinct("id").alias("together"), F.first("holders").alias("holders")
+    bare = _cleaned(F.col("text"), F.col("spans"), [" "] * len(KINDS))
+    copies = hits.select(
+        "id", F.xxhash64("text").alias("copy"), F.array_distinct("spans.value").alias("values"),
+        F.array_distinct(F.regexp_extract_all(F.lower(bare), F.lit(_WORD), F.lit(0))).alias("terms"),
+    )
+    texts = copies.groupBy("copy").agg(F.countDistinct("id").alias("n"), F.first("values").alias("values"), F.first("terms").alias("terms"))
+    places = texts.select("n", "terms", F.explode("values").alias("value"))
+    held = places.groupBy("value").agg(F.sum("n").alias("holders"), F.count("*").alias("texts")).where(F.col("texts") >= contexts)
+    candidates = places.join(held, "value").select("value", "n", "holders", F.explode("terms").alias("term")).groupBy("value", "term").agg(
+        F.count("*").alias("met"), F.sum("n").alias("together"), F.first("holders").alias("holders")
     ).where(F.col("met") >= contexts)
     words = corpus.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
     spread = words.groupBy("term").agg(F.count("*").alias("documents"))
@@ -112,9 +112,9 @@ def revealing_terms(hits: DataFrame, corpus: DataFrame, disclosure: float = DISC
     return candidates.join(spread, "term").crossJoin(F.broadcast(size)).where(1 - F.log(given) / F.log(share) >= disclosure).select("value", "term")
 
 
-def _cleaned(text: Column, spans: Column) -> Column:
-    """The text with values replaced by their kind and revealing words taken out."""
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in PATTERNS], F.lit(""))
+def _cleaned(text: Column, spans: Column, names: list[str]) -> Column:
+    """The text with each span replaced by the name of its kind."""
+    names = F.array(*map(F.lit, names))
 
     def step(seen: Column, span: Column) -> Column:
         kept = F.concat(seen["out"], F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.get(names, span["rank"]))
@@ -145,7 +145,7 @@ def sanitise(
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(_located(F.col("text"), pattern, "term"))
     whole = found.join(telling, "id", "left").withColumn("spans", F.sort_array(F.concat("spans", terms)))
-    clean = _cleaned(F.col("text"), F.col("spans")).alias("clean_text")
+    clean = _cleaned(F.col("text"), F.col("spans"), [*[f"[{k.upper()}]" for k in PATTERNS], ""]).alias("clean_text")
     return whole.select(F.col("id").alias(id_column), "spans", clean, *(["carried"] if carried else []))
 
 

@@ -59,3 +59,13 @@ def test_words_that_keep_company_with_a_value_go(spark):
 def test_copies_of_one_text_reveal_nothing(spark):
     docs = spark.createDataFrame([(i, "Rare words beside q@mail.example.com here") for i in range(20)], "doc_id long, text string")
     assert {r.clean_text for r in sanitise(docs).collect()} == {"Rare words beside [EMAIL] here"}
+
+
+def test_words_far_from_a_value_and_in_repeated_footers_go(spark):
+    # made-up people: one named at the top of pages with the address at the bottom, one in a footer that never changes
+    filler = "someone wrote about the weather and tea " * 9
+    rows = [(i, f"Quillon {i} {filler} q@mail.example.com") for i in range(4)]
+    rows += [(i, f"{filler} {i} Contact Brambleby at b@mail.example.com") for i in range(10, 14)] + [(i, f"{filler} contact {i}") for i in range(20, 80)]
+    out = {r.doc_id: r.clean_text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Quillon" not in out[i] and "weather" in out[i] for i in range(4))
+    assert all("Brambleby" not in out[i] and "Contact" in out[i] for i in range(10, 14))
