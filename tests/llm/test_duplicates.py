@@ -80,6 +80,19 @@ def test_passages_shared_exactly_and_with_edits(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_with_up_to_a_fifth_of_their_words_replaced(spark):
+    rows, want = [], set()
+    for i in range(400):
+        passage = prose(50 + i % 11)
+        copy, step = list(passage), (20, 10, 7, 5)[i % 4]
+        for k in range(step // 2, len(copy), step):
+            copy[k] = "new"
+        rows += [(2 * i, " ".join(prose(30) + passage + prose(30))), (2 * i + 1, " ".join(prose(70) + copy + prose(9)))]
+        want.add(frozenset((2 * i, 2 * i + 1)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in found} == want
+
+
 def test_leaks_of_whole_and_slightly_edited_items(spark):
     items = {i: prose(n) for i, n in enumerate([12, 20, 45, 60, 3])}
     longer = list(items[3])
