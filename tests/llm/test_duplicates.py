@@ -93,6 +93,13 @@ def test_passages_with_up_to_a_fifth_of_their_words_replaced(spark):
     assert {frozenset((r.doc_id, r.other_id)) for r in found} == want
 
 
+def test_passage_whose_halves_stand_in_other_documents(spark):
+    first, second = prose(25), prose(25)
+    texts = [first, second, first + second, first + second, first, second]
+    docs = spark.createDataFrame([(i, " ".join(prose(40) + t + prose(40))) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(docs).collect()} == {frozenset((2, 3))}
+
+
 def test_leaks_of_whole_and_slightly_edited_items(spark):
     items = {i: prose(n) for i, n in enumerate([12, 20, 45, 60, 3])}
     longer = list(items[3])
