@@ -35,6 +35,8 @@ SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+NOT_TERMS = NOT_LETTERS.copy()
+NOT_TERMS[48:58] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
