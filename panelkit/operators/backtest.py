@@ -13,12 +13,13 @@ are keyed by series. Inputs are never modified.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.columns import threshold_signal
+from panelkit.functions.columns import TRADING_DAYS, threshold_signal
 from panelkit.operators import performance
 
 BENCHMARK = "benchmark"
@@ -121,3 +122,27 @@ def position_turnover(positions: DataFrame) -> DataFrame:
         "turnover", (F.col("n_entries") + F.col("n_exits")) / F.col("n_rows")
     )
 
+
+def walk_forward(daily: DataFrame, specs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Choose a strategy for each year by the returns before it, and report what it then earned.
+
+    ``daily`` holds ``(strategy_id, date, ret)``, ``specs`` ``(strategy_id, name)`` and ``benchmark``
+    ``(date, ret)``. The highest ratio of mean to deviation wins; ratios that agree to nine decimals tie
+    and the smallest id wins. A year without a candidate earns 0. Running moments give every ratio in one pass
+    over a strategy's days, so rows of a year or later never meet its choice.
+    """
+    year = F.year("date").alias("year")
+    so_far = Window.partitionBy("strategy_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    ratio = F.try_divide(F.avg("ret").over(so_far) * TRADING_DAYS, F.stddev_samp("ret").over(so_far) * math.sqrt(TRADING_DAYS))
+    ratios = daily.select("strategy_id", "date", ratio.alias("ratio"))
+    at_end = ratios.groupBy("strategy_id", year).agg(F.max_by("ratio", "date").alias("train_sharpe"))
+    years = benchmark.select(year).distinct()
+    following = years.select(F.lead("year").over(Window.orderBy("year")).alias("next"), "year").where("next IS NOT NULL")
+    ranked = F.struct(F.round("train_sharpe", 9).alias("ratio"), (-F.col("strategy_id")).alias("first"), "train_sharpe")
+    best = F.max(F.when(F.col("train_sharpe").isNotNull(), ranked)).alias("best")
+    choice = following.join(at_end, "year", "left").groupBy(F.col("next").alias("year")).agg(best)
+    choice = choice.select("year", (-F.col("best.first")).alias("strategy_id"), "best.train_sharpe")
+    earned = performance.calendar_returns(daily, ["strategy_id"]).select("strategy_id", "year", "return_pct")
+    market = performance.calendar_returns(benchmark, []).select("year", F.col("return_pct").alias("benchmark_pct"))
+    out = choice.join(earned, ["strategy_id", "year"], "left").join(specs.select("strategy_id", "name"), "strategy_id", "left").join(market, "year")
+    return out.select("year", "strategy_id", "name", "train_sharpe", F.coalesce("return_pct", F.lit(0.0)).alias("return_pct"), "benchmark_pct")

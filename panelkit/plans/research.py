@@ -149,16 +149,20 @@ class Research:
         }
 
     def universe_prices(
-        self, start: str = UNIVERSE_START, end: str = UNIVERSE_END, field: str = "Close"
+        self,
+        start: str = UNIVERSE_START,
+        end: str = UNIVERSE_END,
+        field: str = "Close",
+        universe: DataFrame | None = None,
     ) -> DataFrame:
-        """Current closes of universe tickers in ``[start, end)``."""
+        """Current closes in ``[start, end)`` of the tickers of ``universe``, by default today's."""
         in_range = panel.date_range(self.closes(field), start, end)
-        return panel.restrict_tickers(in_range, self.universe())
+        return panel.restrict_tickers(in_range, self.universe() if universe is None else universe)
 
     def build_universe_panel(
-        self, start: str, end: str, min_obs: int, field: str = "Close"
+        self, start: str, end: str, min_obs: int, field: str = "Close", universe: DataFrame | None = None
     ) -> DataFrame:
-        prices = self.universe_prices(start, end, field)
+        prices = self.universe_prices(start, end, field, universe)
         calendar = panel.calendar_index(prices)
         return panel.align_to_calendar(
             prices,
@@ -650,7 +654,7 @@ def grouped_user_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return udf.grouped_transform(feats, "ticker", "date", ["ret_1d"], five_row_mean, suffix="_mean5")
 
 
-def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
+def grid_returns(r: Research) -> tuple[DataFrame, DataFrame]:
     """Daily returns of every stored strategy spec, long by strategy_id."""
     specs = r.specs().select("strategy_id", "name", "rsi_window", "buy_below")
     rows = specs.collect()
@@ -689,7 +693,7 @@ def _grid(r: Research) -> tuple[DataFrame, DataFrame]:
 
 def strategy_grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of every stored strategy specification in one job."""
-    daily, specs = _grid(Research(spark, data_dir))
+    daily, specs = grid_returns(Research(spark, data_dir))
     metrics = performance.series_metrics(daily, ["strategy_id"])
     return metrics.join(F.broadcast(specs.select("strategy_id", "name")), "strategy_id").select(
         "strategy_id",
@@ -709,7 +713,7 @@ def strategy_grid_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ranks the grid by risk as well as return; one window pass per strategy.
     """
-    daily, specs = _grid(Research(spark, data_dir))
+    daily, specs = grid_returns(Research(spark, data_dir))
     curve = performance.growth_curve(daily, ["strategy_id"])
     dd = performance.max_drawdowns(curve, ["strategy_id"])
     return dd.join(F.broadcast(specs.select("strategy_id", "name")), "strategy_id").select(
@@ -719,7 +723,7 @@ def strategy_grid_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_grid_yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar-year percent returns of every stored strategy specification."""
-    daily, _ = _grid(Research(spark, data_dir))
+    daily, _ = grid_returns(Research(spark, data_dir))
     return performance.calendar_returns(daily, ["strategy_id"]).select("strategy_id", "year", "return_pct")
 
 

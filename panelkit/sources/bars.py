@@ -124,6 +124,17 @@ def current_closes(bars: DataFrame, field: str = "Close") -> DataFrame:
     )
 
 
+def values_by_arrival(bars: DataFrame, field: str = "Close") -> DataFrame:
+    """What each price was worth from which day on: ``(ticker, date, known_on, close)``.
+
+    One row per ticker, date and day on which deliveries of it arrived, with the last of that day; NULL
+    when it was missing. A price that comes with every batch combines before the shuffle.
+    """
+    rows = _with_order(bars.filter(F.col("field") == field))
+    last = rows.groupBy("ticker", F.col("trade_date").alias("date"), F.to_date("received_at").alias("known_on"))
+    return last.agg(F.max_by("value", "_order").alias("close"))
+
+
 def resolve_cells(bars: DataFrame) -> DataFrame:
     """Current row of every cell plus the number of distinct deliveries seen.
 

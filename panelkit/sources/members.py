@@ -171,3 +171,18 @@ def membership_changes(pages: DataFrame) -> DataFrame:
     added = marked(F.array_except("symbols", "before"), "added")
     removed = marked(F.array_except("before", "symbols"), "removed")
     return pairs.filter(F.col("before").isNotNull()).select("url", "page_id", "fetched_at", F.inline(F.concat(added, removed)))
+
+
+def membership_periods(pages: DataFrame) -> DataFrame:
+    """When each symbol that any page lists was listed, share classes excluded: ``(ticker, periods)``.
+
+    A page counts from the day of its fetch until the day of its list's next fetch. ``periods`` is an array
+    of ``(start, end)``, ``end`` excluded and NULL while the page is its list's latest. Periods of
+    different lists may overlap, and one replaced on the day of its fetch is empty.
+    """
+    parsed = parse_member_table(pages.select("url", "page_id", "fetched_at", "html"))
+    following = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at", "page_id"))
+    period = F.struct(F.to_date("fetched_at").alias("start"), F.to_date(following).alias("end"))
+    spans = parsed.select("symbols", period.alias("period"))
+    listed = exclude_share_class(spans.select(F.explode("symbols").alias("ticker"), "period"))
+    return listed.groupBy("ticker").agg(F.collect_set("period").alias("periods"))

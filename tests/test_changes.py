@@ -28,7 +28,7 @@ def bar(ticker: str, day: int, value: float, batch: int = 10**9) -> tuple:
 def folder(spark, data_root, tmp_path):
     """A copy of the small tables whose bars may grow."""
     for name in TABLES:
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     spark.read.parquet(f"{data_root}/sf0.001/bars.parquet").write.parquet(f"{tmp_path}/bars.parquet")
     return str(tmp_path)
 
@@ -59,7 +59,7 @@ def test_grids_of_any_number_of_rules(spark, folder):
     )
     ids.toPandas().astype({"created_at": "datetime64[us]"}).to_parquet(f"{folder}/strategy_specs.parquet")
     spark.catalog.refreshByPath(f"{folder}/strategy_specs.parquet")
-    daily, _ = research._grid(research.Research(spark, folder))
+    daily, _ = research.grid_returns(research.Research(spark, folder))
     assert daily.select("strategy_id").distinct().count() == 600
 
 
