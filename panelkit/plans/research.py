@@ -242,8 +242,8 @@ class Research:
         """Stored benchmark curve, yearly returns and metrics."""
         args = self.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close")
         daily = self.store.snapshot("benchmark_daily", args, self.benchmark_daily)
-        parts = bt.backtest(daily)
-        return {name: self.store.snapshot(f"benchmark_{name}", args, lambda df=df: df) for name, df in parts.items()}
+        tables = {"curves": "benchmark_growth_curve", "yearly": "benchmark_yearly_returns", "metrics": "benchmark_metrics"}
+        return {name: self.store.snapshot(tables[name], args, lambda df=df: df) for name, df in bt.backtest(daily).items()}
 
 
 # ---------------------------------------------------------------------------
@@ -390,8 +390,14 @@ def csv_price_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the universe close panel as a wide CSV snapshot and read it back wide."""
     path = wide_csv_snapshot(Research(spark, data_dir))
     names = csv_panel.read_header(spark, path)
-    wide = spark.read.schema(csv_panel.wide_schema(names)).option("header", True).csv(path)
-    return wide.drop(csv_panel.CORRUPT_COLUMN)
+    return spark.read.schema(csv_panel.wide_schema(names)).option("header", True).csv(path)
+
+
+def scanned_prices(store: Store, path: str) -> DataFrame:
+    """Long prices of a wide CSV dataset; lines that do not parse are stored as ``csv_quarantine``."""
+    prices, quarantine = csv_panel.read_wide_csv(store.spark, path)
+    store.write_once("csv_quarantine", {"csv": source_state(store.spark, path)}, quarantine)
+    return prices
 
 
 # ---------------------------------------------------------------------------
@@ -622,13 +628,15 @@ def custom_strategy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.custom_positions(df, deep_oversold).select("ticker", "date", "rsi", "position")
 
 
-def backtest_rule(r: Research, name: str, rule: Callable[[Column], Column]) -> dict[str, DataFrame]:
+def backtest_rule(r: Research, name: str, rule: Callable[[Column], Column], version: str = "") -> dict[str, DataFrame]:
     """Stored growth curves, yearly returns and metrics of a caller's rule and the benchmark.
 
-    ``rule`` maps the indicator column to a position, a real number; ``name`` tells its results apart, so
-    another rule needs another name.
+    ``rule`` maps the indicator column to a position, a real number. Results are stored by ``name`` and by the
+    rule's expression, so a changed rule is computed anew. Of a Python function inside a rule the
+    expression shows only its name; raise ``version`` when such a function changes.
     """
-    args = {**r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"), "custom_rule": name}
+    told = str(rule(F.col("rsi")))
+    args = {**r.panel_args(UNIVERSE_START, UNIVERSE_END, MIN_OBS, "Close"), "custom_rule": [name, told, version]}
     held = bt.custom_positions(r.rsi, rule)
     daily = r.store.snapshot("custom_daily", args, lambda: bt.daily_series(held, {"custom": F.col("position")}))
     parts = bt.backtest(daily)

@@ -4,9 +4,9 @@ This is the exchange format of price loaders. The long panel is the stored
 form; wide files are exports, whose ticker list is the only metadata that
 reaches the driver.
 
-Writing pivots the long panel by date and writes a CSV dataset whose part
-files each carry the header, ranged by date so that parts follow each other in
-time. Doubles are written in Java's shortest round-trip form and empty cells
+Writing gathers each date's prices once and joins them into a line in header order, so the number of
+tickers is not bound by what a table can hold in columns. Part files each carry the header and
+follow each other in time. Doubles are written in Java's shortest round-trip form and empty cells
 mean NULL. Reading takes the tickers from the header line, splits every other
 line by position, quarantines lines that do not parse, and gives
 ``(ticker, date, close)`` back.
@@ -20,28 +20,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelkit.functions.columns import quoted
-from panelkit.operators.panel import long_to_wide
+from panelkit.operators.panel import calendar_index
 
 DATE_COLUMN = "Date"
 
 
 def write_wide_csv(panel: DataFrame, path: str, tickers: Sequence[str], rows_per_file: int = 5000) -> None:
-    """Write ``(ticker, date, close)`` as a wide CSV dataset at ``path``."""
+    """Write ``(ticker, date, close)`` as a wide CSV dataset at ``path``; tickers that are not named are left out."""
     tickers = list(tickers)
     if len(set(tickers)) != len(tickers):
         raise ValueError("ticker names must be distinct")
-    wide = long_to_wide(panel, tickers).withColumnRenamed("date", DATE_COLUMN)
-    n_dates = panel.select("date").distinct().count()
-    parts = max(1, -(-n_dates // rows_per_file))
-    ordered = wide.select(
-        F.date_format(quoted(DATE_COLUMN), "yyyy-MM-dd").alias(DATE_COLUMN),
-        *[quoted(t) for t in tickers],
-    ).repartitionByRange(parts, DATE_COLUMN).sortWithinPartitions(DATE_COLUMN)
-    ordered.write.mode("errorifexists").option("header", True).option("nullValue", "").option(
-        "emptyValue", ""
-    ).csv(path)
+    spark = panel.sparkSession
+    places = spark.createDataFrame(list(enumerate(tickers, 1)), "place int, ticker string")
+    cell = F.when(F.col("place").isNotNull() & F.col("close").isNotNull(), F.struct("place", F.col("close").cast("string").alias("text")))
+    dates = panel.join(places, "ticker", "left").groupBy("date").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+
+    def place_of(i):
+        return F.coalesce(F.get("cells", i)["place"], F.lit(0))
+
+    filled = F.transform("cells", lambda c, i: F.concat(F.repeat(F.lit(","), c["place"] - place_of(i - 1)), c["text"]))
+    rest = F.repeat(F.lit(","), F.lit(len(tickers)) - place_of(F.size("cells") - 1))
+    calendar = calendar_index(panel).select("date", F.floor(F.col("cal_idx") / rows_per_file).cast("int").alias("part"))
+    lines = dates.join(calendar, "date").select("part", "date", F.concat(F.date_format("date", "yyyy-MM-dd"), F.array_join(filled, ""), rest).alias("line"))
+    n_parts = (calendar.agg(F.max("part")).first()[0] or 0) + 1
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow([DATE_COLUMN, *tickers])
+    headers = spark.range(n_parts).select(F.col("id").cast("int").alias("part"), F.lit(None).cast("date").alias("date"), F.lit(header.getvalue()).alias("line"))
+    parts = headers.unionByName(lines).repartitionById(n_parts, F.col("part"))
+    parts.sortWithinPartitions(F.asc_nulls_first("date")).select("line").write.mode("errorifexists").text(path)
+
+
+def wide_schema(names: Sequence[str]) -> T.StructType:
+    """Schema of a wide file with these header names: a date, then one price per ticker."""
+    return T.StructType([T.StructField(names[0], T.DateType()), *[T.StructField(n, T.DoubleType()) for n in names[1:]]])
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -73,6 +86,6 @@ def read_wide_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     )
     wrong = F.exists("prices", lambda p: p["given"] & p["close"].isNull())
     bad = (F.col("n") != len(names)) | F.col("date").isNull() | wrong
-    tickers = F.array(*map(F.lit, names[1:])).cast("array<string>")
+    tickers = F.split(F.lit("\n".join(names[1:])), "\n")  # one constant, however many there are
     long = parsed.where(~bad).select("date", F.posexplode("prices.close").alias("place", "close"))
     return long.select(F.get(tickers, F.col("place")).alias("ticker"), "date", "close"), parsed.where(bad).select(F.col("value").alias("line"))

@@ -69,6 +69,12 @@ def test_a_rule_that_always_holds_is_the_benchmark(spark, folder):
     assert rows["custom"].final_growth == pytest.approx(rows["benchmark"].final_growth)
 
 
+def test_a_changed_rule_gives_new_results_under_its_old_name(spark, folder):
+    r = research.Research(spark, folder)
+    growth = [research.backtest_rule(r, "mine", lambda rsi, k=k: F.lit(k))["metrics"].where("series = 'custom'").first().final_growth for k in (0.0, 1.0, 0.0)]
+    assert growth[0] == growth[2] == 1.0 != growth[1]
+
+
 def test_fractional_and_short_positions_count_in_full(spark):
     df = spark.createDataFrame([(25.0,), (75.0,), (None,)], "rsi double")
     assert [r.position for r in backtest.custom_positions(df, lambda c: (50.0 - c) / 50.0).collect()] == [0.5, -0.5, 0.0]
@@ -90,6 +96,16 @@ def test_closes_survive_a_new_checkpoint_and_similar_run_names(spark, tmp_path):
     assert {r.ticker for r in stream.current().collect()} == {"A", "B", "C"}
 
 
+def test_wide_files_hold_any_number_of_tickers(spark, tmp_path):
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    prices = spark.range(10_001).select(F.format_string("T%05d", "id").alias("ticker"), F.explode(F.lit(days)).alias("date"), (F.col("id") / 7).alias("close"))
+    prices = prices.withColumn("close", F.when(F.crc32("ticker") % 5 != F.dayofmonth("date"), F.col("close")))
+    csv_panel.write_wide_csv(prices, f"{tmp_path}/wide", [f"T{i:05d}" for i in range(10_001)], rows_per_file=2)
+    back, quarantine = csv_panel.read_wide_csv(spark, f"{tmp_path}/wide")
+    assert back.count() == 30_003 and quarantine.count() == 0
+    assert back.exceptAll(prices).count() == prices.exceptAll(back).count() == 0
+
+
 def test_every_bad_csv_line_is_quarantined(spark, tmp_path):
     bad = ["2024-01-03,oops,2", "2024-01-04,1", "someday,1,2", "2024-01-05,1,2,3"]
     (tmp_path / "wide.csv").write_text("\n".join(["Date,A,B.C", "2024-01-02,1.5,", *bad]) + "\n")
