@@ -20,12 +20,16 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 #: Raise this when a change alters what stored tables hold; older snapshots are then built anew.
 RULES_VERSION = 2
 
+#: Run id of versions that hold the merged rows of all versions before them.
+MERGED = "merged"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is set."""
@@ -192,3 +196,41 @@ class VersionedTable:
         path = f"{self.root}/v{seq:08d}-{run_id.encode().hex()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
+
+
+class ChangeTable(VersionedTable):
+    """A stored table to which each run adds only the rows that it changes.
+
+    Of the rows with equal keys the latest counts: by default that of the last run, or the highest by ``order``.
+    Once ``merge_after`` runs have piled up, one more version holds the merged rows and takes the place of all before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str], order: Column | None = None, merge_after: int = 32):
+        super().__init__(spark, root)
+        self.keys = list(keys)
+        self.order = F.col("version") if order is None else order
+        self.merge_after = merge_after
+
+    def _live(self) -> list[tuple[int, str, str]]:
+        versions = self.versions()
+        merged = max((i for i, (_, run_id, _) in enumerate(versions) if run_id == MERGED), default=0)
+        return versions[merged:]
+
+    def current(self) -> DataFrame | None:
+        live = self._live()
+        if not live:
+            return None
+        rows = self.spark.read.parquet(*[path for _, _, path in live])
+        if len(live) == 1:
+            return rows.drop("version")
+        values = [c for c in rows.columns if c not in (*self.keys, "version")]
+        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.order).alias("last"))
+        return last.select(*self.keys, "last.*")
+
+    def commit(self, df: DataFrame, run_id: str) -> str:
+        """Add changed rows, at most one per key."""
+        versions = self.versions()
+        path = super().commit(df.withColumn("version", F.lit(versions[-1][0] + 1 if versions else 1)), run_id)
+        if len(self._live()) > self.merge_after:
+            super().commit(self.current().withColumn("version", F.lit(self.versions()[-1][0] + 1)), MERGED)
+        return path

@@ -3,13 +3,10 @@
 The stored state has one row per ``(ticker, date)`` with the value, batch and
 arrival time of the latest delivery of the Close field; a latest missing value
 is kept as a tombstone (``close`` NULL) so that re-applying an older delivery
-can never bring a deleted close back. Merging a run is a union with the state
-and a ``max_by`` over the delivery order per key, which is idempotent and
-independent of how deliveries are grouped into runs.
-
-Runs are applied in order to a :class:`~panelkit.sources.store.VersionedTable`;
-its complete versions record which runs were applied, so a run applied twice
-changes nothing and a restart resumes after the last complete run. The same
+can never bring a deleted close back. A run adds only its own deliveries to a
+:class:`~panelkit.sources.store.ChangeTable`, in which the latest delivery per key counts, so the state is
+independent of how deliveries are grouped into runs. The table's complete versions record which runs were
+applied: a run applied twice changes nothing and a restart resumes after the last complete run. The same
 merge serves a Structured Streaming query through ``foreachBatch``, with the
 stream's checkpoint tracking progress and the version record making a
 replayed micro-batch harmless.
@@ -18,13 +15,14 @@ replayed micro-batch harmless.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.sources.bars import current_values, delivery_order
-from panelkit.sources.store import FileSystem, VersionedTable
+from panelkit.sources.store import ChangeTable, FileSystem
 
 STATE_COLUMNS = ["ticker", "date", "close", "last_batch_id", "updated_at"]
 
@@ -41,18 +39,6 @@ def close_deliveries(rows: DataFrame, field: str = "Close") -> DataFrame:
     )
 
 
-def merge_closes(state: DataFrame | None, rows: DataFrame, field: str = "Close") -> DataFrame:
-    """New state: the latest delivery per key over the old state and the run."""
-    delta = close_deliveries(rows, field)
-    both = delta if state is None else state.select(*STATE_COLUMNS).unionByName(delta)
-    order = delivery_order("updated_at", "last_batch_id")
-    return both.groupBy("ticker", "date").agg(
-        F.max_by("close", order).alias("close"),
-        F.max_by("last_batch_id", order).alias("last_batch_id"),
-        F.max_by("updated_at", order).alias("updated_at"),
-    )
-
-
 def present(state: DataFrame) -> DataFrame:
     """Rows of the state with a present close (tombstones removed)."""
     return state.filter(F.col("close").isNotNull()).select(*STATE_COLUMNS)
@@ -63,14 +49,14 @@ class CloseUpsert:
 
     def __init__(self, spark: SparkSession, root: str, field: str = "Close"):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.table = ChangeTable(spark, root, ["ticker", "date"], delivery_order("updated_at", "last_batch_id"))
         self.field = field
 
     def apply(self, rows: DataFrame, run_id: str) -> bool:
         """Merge one run; returns False when the run was applied before."""
         if run_id in self.table.applied():
             return False
-        self.table.commit(merge_closes(self.table.current(), rows, self.field), run_id)
+        self.table.commit(close_deliveries(rows, self.field), run_id)
         return True
 
     def state(self) -> DataFrame | None:
@@ -117,8 +103,9 @@ def stream_runs(
     checkpoint: str,
     schema: T.StructType,
     files_per_batch: int = 1,
+    transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
-    """Read ``landing`` as a file stream and apply each micro-batch to ``target``.
+    """Read ``landing`` as a file stream and apply each micro-batch, as ``transform`` gives it, to ``target``.
 
     Files are taken oldest first; the query processes what has arrived and
     stops (``availableNow``). Progress lives in ``checkpoint``; a micro-batch
@@ -138,7 +125,8 @@ def stream_runs(
         target.apply(batch, f"{json.loads(first.value)['id']} {epoch_id:08d}")
 
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        transform(stream).writeStream.foreachBatch(apply_batch)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,117 +1,123 @@
-"""The indicator table kept current as deliveries arrive.
-
-Each run first merges into the stored close state (see
-:mod:`panelkit.streaming.closes`), then refreshes the stored indicator table:
-
-* the trading calendar is recomputed from the universe's current closes; if
-  it changed, every ticker's calendar lags may have moved, so all tickers are
-  recomputed;
-* otherwise only tickers that joined the universe since the last run, or that
-  this run delivered closes for, are recomputed,
-  each over its whole history (the indicator's signed means may reach back
-  arbitrarily far, so a ticker's history is never cut), tickers that left the
-  universe are dropped, and every other ticker's rows are carried over unchanged.
-
-The result after any sequence of runs equals the indicator table computed
-from scratch over all deliveries. Versions of the indicator table, its
-calendar and its universe share run ids, so an applied run is skipped and a restart resumes
-after the last complete run.
+"""The indicator table kept current as deliveries arrive, in scheduled runs or as a stream.
+
+Both keep each ticker's history in pieces (see :mod:`panelkit.operators.indicator_pieces`) and store only the
+pieces that a run changes. Scheduled runs read the pieces from the stored table; the stream holds them in Spark's
+keyed state, so a micro-batch reads no stored table at all. Whatever the order and grouping of
+deliveries, the result equals the table computed from all of them at once. The universe, the trading calendar
+and the least number of prices are applied on reading, so tickers may join or leave at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from panelkit.functions.columns import missing_to_null
+from panelkit.operators import panel
+from panelkit.operators.indicator_pieces import PIECE, as_rows, deliveries_of, indicator_table, renew, renewed_pieces, stored_piece
+from panelkit.sources.store import ChangeTable
+from panelkit.streaming.closes import close_deliveries, stream_runs
+
+DELIVERY = "ticker string, day int, close double, arrived bigint, batch bigint"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-from panelkit.operators import indicators, panel, returns
-from panelkit.sources.store import VersionedTable
-from panelkit.streaming.closes import CloseUpsert, present
-
-INDICATOR_COLUMNS = ["ticker", "date", "ret_1d", "fwd_ret_1d", "rsi"]
-
-
-def indicator_rows(
-    prices: DataFrame,
-    calendar: DataFrame,
-    *,
-    min_obs: int,
-    window: int,
-) -> DataFrame:
-    """Dense panel -> filled returns -> indicator, for the given prices."""
-    dense = panel.align_to_calendar(prices, calendar, leading=False, min_obs=min_obs)
-    feats = returns.return_features(dense, (1,)).select("ticker", "date", "ret_1d", "fwd_ret_1d")
-    return indicators.add_rsi(feats, [window]).select(*INDICATOR_COLUMNS)
-
-
-class IndicatorRefresh:
-    """Close state plus indicator table, refreshed run by run."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        universe: DataFrame,
-        *,
-        start: str,
-        end: str,
-        min_obs: int,
-        window: int,
-    ):
+
+class IndicatorTable:
+    """Stored pieces of every ticker's indicator, and the table read from them."""
+
+    def __init__(self, spark: SparkSession, root: str, universe: DataFrame, *, start: str, end: str, min_obs: int, window: int):
         self.spark = spark
-        self.closes = CloseUpsert(spark, f"{root}/closes")
-        self.table = VersionedTable(spark, f"{root}/indicator")
-        self.calendars = VersionedTable(spark, f"{root}/calendar")
-        self.members = VersionedTable(spark, f"{root}/members")
+        self.pieces = ChangeTable(spark, f"{root}/pieces", ["ticker", "piece"])
         self.universe = universe.select("ticker").distinct()
         self.start, self.end = start, end
         self.min_obs, self.window = min_obs, window
 
-    def _prices(self, state: DataFrame) -> DataFrame:
-        closes = present(state).select("ticker", "date", "close")
-        return panel.restrict_tickers(panel.date_range(closes, self.start, self.end), self.universe)
+    def current(self) -> DataFrame:
+        pieces = self.pieces.current()
+        if pieces is None:
+            pieces = self.spark.createDataFrame([], f"ticker string, piece int, {PIECE}")
+        return indicator_table(pieces, self.universe, self.min_obs)
+
+
+class IndicatorRefresh(IndicatorTable):
+    """Scheduled refresh: each run reads and renews only pieces from its earliest delivered day on."""
 
     def apply(self, rows: DataFrame, run_id: str) -> bool:
         """Apply one run; returns False when it was applied before."""
-        if run_id in self.table.applied():
+        if run_id in self.pieces.applied():
             return False
-        rows = rows.persist()
-        self.closes.apply(rows, run_id)
-        prices = self._prices(self.closes.state()).persist()
-        calendar = panel.calendar_index(prices).persist()
-        old = self.table.current()
-        last_run = self.table.latest_run()
-        old_calendar = None if last_run is None else self.calendars.of_run(last_run)
-        old_members = None if last_run is None else self.members.of_run(last_run)
-        changed = old is None or old_calendar is None or old_members is None or not (
-            calendar.select("date").exceptAll(old_calendar.select("date")).isEmpty()
-            and old_calendar.select("date").exceptAll(calendar.select("date")).isEmpty()
-        )
-        if changed:
-            fresh = indicator_rows(
-                prices, calendar, min_obs=self.min_obs, window=self.window
-            )
-        else:
-            touched = rows.filter(F.col("field") == self.closes.field).select("ticker").distinct()
-            joined = self.universe.join(old_members, "ticker", "left_anti")
-            touched = touched.join(self.universe, "ticker", "left_semi").union(joined).distinct()
-            again = indicator_rows(
-                panel.restrict_tickers(prices, touched),
-                calendar,
-                min_obs=self.min_obs,
-                window=self.window,
-            )
-            kept = old.join(self.universe, "ticker", "left_semi").join(touched, "ticker", "left_anti").select(*INDICATOR_COLUMNS)
-            fresh = kept.unionByName(again)
-        self.calendars.commit(calendar.select("date"), run_id)
-        self.members.commit(self.universe, run_id)
-        self.table.commit(fresh, run_id)
-        for df in (rows, prices, calendar):
-            df.unpersist()
+        closes = panel.date_range(close_deliveries(rows), self.start, self.end)
+        deliveries = closes.select(
+            "ticker", F.unix_date("date").alias("day"), "close", _micros("updated_at").alias("arrived"), F.col("last_batch_id").alias("batch")
+        ).persist()
+        self.pieces.commit(renew(self.pieces.current(), deliveries, self.window), run_id)
+        deliveries.unpersist()
         return True
 
-    def current(self) -> DataFrame:
-        table = self.table.current()
-        if table is None:
-            schema = "ticker string, date date, ret_1d double, fwd_ret_1d double, rsi double"
-            return self.spark.createDataFrame([], schema)
-        return table
+
+def _micros(column: str) -> Column:
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})")
+
+
+class IndicatorState(StatefulProcessor):
+    """Spark's keyed state of one ticker: its pieces by number."""
+
+    def __init__(self, window: int):
+        self.window = window
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pieces = handle.getMapState("pieces", "piece int", PIECE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        deliveries = [d for part in rows for d in deliveries_of(part)]
+        held = [number for (number,) in self.pieces.keys()]
+        changed = renewed_pieces(held, lambda n: stored_piece(self.pieces.getValue((n,))), deliveries, self.window)
+        for number, piece in changed.items():
+            self.pieces.updateValue((number,), piece)
+        yield as_rows(key[0], changed)
+
+    def close(self) -> None:
+        pass
+
+
+class IndicatorStream(IndicatorTable):
+    """Streamed refresh: micro-batches go through keyed state, and changed pieces are added to the stored table."""
+
+    def apply(self, changed: DataFrame, run_id: str) -> bool:
+        if run_id in self.pieces.applied():
+            return False
+        self.pieces.commit(changed, run_id)
+        return True
+
+    def _through_state(self, stream: DataFrame) -> DataFrame:
+        closes = panel.date_range(stream.where("field = 'Close'"), self.start, self.end, "trade_date")
+        deliveries = closes.select(
+            "ticker", F.unix_date("trade_date").alias("day"), missing_to_null("value").alias("close"),
+            _micros("received_at").alias("arrived"), F.col("batch_id").alias("batch"),
+        )
+
+        def latest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Thin out a ticker that comes with every batch before its rows meet in one task."""
+            for part in parts:
+                yield part.sort_values(["arrived", "batch"]).drop_duplicates(["ticker", "day"], keep="last")
+
+        by_ticker = deliveries.mapInPandas(latest, DELIVERY).groupBy("ticker")
+        return by_ticker.transformWithStateInPandas(IndicatorState(self.window), f"ticker string, piece int, {PIECE}", "Update", "None")
+
+    def follow(self, landing: str, checkpoint: str, schema: T.StructType, files_per_batch: int = 1) -> None:
+        """Work through everything that has arrived in ``landing`` since the last call, and stop."""
+        before = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, ROCKS_DB)  # keyed map state needs this store
+        try:
+            stream_runs(self.spark, landing, self, checkpoint, schema, files_per_batch, self._through_state)
+        finally:
+            if before is None:
+                self.spark.conf.unset(STATE_STORE)
+            else:
+                self.spark.conf.set(STATE_STORE, before)
