@@ -30,6 +30,7 @@ from panelkit.sources import bars as bars_source
 from panelkit.sources import csv_panel
 from panelkit.sources import members
 from panelkit.sources import requests as price_requests
+from panelkit.sources.feed import CellFeed
 from panelkit.sources.store import Store, new_attempt_id, source_state
 
 # Defaults of the universe history load: full range (end exclusive) and the
@@ -90,25 +91,8 @@ class Research:
         return self.spark.read.parquet(self.path("strategy_specs"))
 
     def cells(self) -> DataFrame:
-        """Resolved bar cells with a quarantine reason, stored once per feed.
-
-        One write holds the whole ingest: the table is partitioned by
-        ``usable`` (no quarantine reason), so the clean bars table and the
-        quarantine are its two partitions and a reader of either lists only
-        its own folder. Files are sorted by field, so the row-group statistics
-        let a reader of one field skip the others through the pushed-down
-        filter.
-        """
-        return self.store.snapshot(
-            "resolved_cells",
-            {"bars": self.state("bars")},
-            lambda: bars_source.classify_cells(self.bars())
-            .withColumn("usable", F.col("reason").isNull())
-            # The partition column leads, so the writer keeps this order
-            # instead of re-sorting by ``usable`` alone.
-            .sortWithinPartitions("usable", "field", "ticker", "trade_date"),
-            partition_by=["usable"],
-        )
+        """Resolved bar cells with a quarantine reason; only files that are new to the feed are read."""
+        return CellFeed(self.store, self.path("bars")).current()
 
     def closes(self, field: str = "Close") -> DataFrame:
         """Current present values of ``field`` per ticker and day."""

@@ -16,6 +16,7 @@ from panelkit.operators import forecast, panel, performance, returns, vintages
 from panelkit.plans.research import BUY_BELOW, MIN_OBS, RSI_WINDOW, UNIVERSE_END, UNIVERSE_START, Research, grid_returns
 from panelkit.sources import bars as bars_source
 from panelkit.sources import members
+from panelkit.sources import requests as price_requests
 
 FORECAST_INPUTS = ("ret_1d", "ret_2d", "rsi")
 FORECAST_ORIGINS = (0.0, 0.0, 50.0)
@@ -90,3 +91,9 @@ def strategy_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Research(spark, data_dir)
     daily, specs = grid_returns(r)
     return bt.walk_forward(daily, specs, r.benchmark_daily())
+
+
+def request_quotes_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest price of every requested ticker that was known, and at most a week old, when the request came in."""
+    r = Research(spark, data_dir)
+    return price_requests.quotes_as_known(r.requests(), r.bars(), r.universe())

@@ -55,9 +55,9 @@ def validate_bars_schema(bars: DataFrame) -> None:
         raise ValueError("bars schema: " + "; ".join(problems))
 
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read a bars table and normalise its column types."""
-    bars = spark.read.parquet(path)
+def read_bars(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read a bars table, or some of its files, and normalise the column types."""
+    bars = spark.read.parquet(*paths)
     validate_bars_schema(bars)
     return bars.select(
         "ticker",

@@ -19,6 +19,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,10 +191,13 @@ class VersionedTable:
         paths = [path for _, rid, path in self.versions() if rid == run_id]
         return self.spark.read.parquet(paths[-1]) if paths else None
 
+    def _new_path(self, seq: int, run_id: str) -> str:
+        return f"{self.root}/v{seq:08d}-{run_id.encode().hex()}-{uuid.uuid4().hex[:8]}"
+
     def commit(self, df: DataFrame, run_id: str) -> str:
         versions = self.versions()
         seq = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/v{seq:08d}-{run_id.encode().hex()}-{uuid.uuid4().hex[:8]}"
+        path = self._new_path(seq, run_id)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -201,13 +205,17 @@ class VersionedTable:
 class ChangeTable(VersionedTable):
     """A stored table to which each run adds only the rows that it changes.
 
-    Of the rows with equal keys the latest counts: by default that of the last run, or the highest by ``order``.
-    Once ``merge_after`` runs have piled up, one more version holds the merged rows and takes the place of all before it.
+    Of the rows with equal keys the latest counts: by default that of the last run, or the highest by ``order``;
+    the columns in ``sums`` are added up instead. Once ``merge_after`` runs have piled up, one more version
+    holds the merged rows and takes the place of all before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Iterable[str], order: Column | None = None, merge_after: int = 32):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Iterable[str], order: Column | None = None,
+        sums: Iterable[str] = (), partition_by: Iterable[str] = (), merge_after: int = 32,
+    ):
         super().__init__(spark, root)
-        self.keys = list(keys)
+        self.keys, self.sums, self.partition_by = list(keys), list(sums), list(partition_by)
         self.order = F.col("version") if order is None else order
         self.merge_after = merge_after
 
@@ -217,20 +225,28 @@ class ChangeTable(VersionedTable):
         return versions[merged:]
 
     def current(self) -> DataFrame | None:
-        live = self._live()
-        if not live:
+        paths = [path for _, _, path in self._live()]
+        if not paths:
             return None
-        rows = self.spark.read.parquet(*[path for _, _, path in live])
-        if len(live) == 1:
-            return rows.drop("version")
-        values = [c for c in rows.columns if c not in (*self.keys, "version")]
-        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.order).alias("last"))
-        return last.select(*self.keys, "last.*")
+        if len(paths) == 1:
+            return self.spark.read.parquet(*paths).drop("version")
+        if self.partition_by:  # partitions are found below one folder at a time
+            rows = reduce(DataFrame.unionByName, [self.spark.read.parquet(path) for path in paths])
+        else:
+            rows = self.spark.read.parquet(*paths)
+        values = [c for c in rows.columns if c not in (*self.keys, *self.sums, "version")]
+        last = F.max_by(F.struct(*values), self.order).alias("last")
+        return rows.groupBy(*self.keys).agg(last, *[F.sum(c).alias(c) for c in self.sums]).select(*self.keys, "last.*", *self.sums)
+
+    def _write(self, df: DataFrame, run_id: str) -> str:
+        seq = max((seq for seq, _, _ in self.versions()), default=0) + 1
+        path = self._new_path(seq, run_id)
+        df.withColumn("version", F.lit(seq)).write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
+        return path
 
     def commit(self, df: DataFrame, run_id: str) -> str:
         """Add changed rows, at most one per key."""
-        versions = self.versions()
-        path = super().commit(df.withColumn("version", F.lit(versions[-1][0] + 1 if versions else 1)), run_id)
+        path = self._write(df, run_id)
         if len(self._live()) > self.merge_after:
-            super().commit(self.current().withColumn("version", F.lit(self.versions()[-1][0] + 1)), MERGED)
+            self._write(self.current(), MERGED)
         return path

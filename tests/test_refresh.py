@@ -10,7 +10,9 @@ import pytest
 from panelkit.operators import indicators, panel, returns
 from panelkit.operators.indicator_pieces import PIECE_DAYS, renewed_pieces
 from panelkit.sources import bars
-from panelkit.sources.store import ChangeTable
+from panelkit.sources import feed as sources_feed
+from panelkit.sources.feed import CellFeed
+from panelkit.sources.store import ChangeTable, Store
 from panelkit.streaming.indicators import IndicatorRefresh, IndicatorStream
 from tests.test_robustness import BARS, DAYS, made_up_deliveries
 
@@ -88,3 +90,27 @@ def test_added_rows_replace_older_ones_and_merge(spark, tmp_path):
         table.commit(spark.createDataFrame(list(rows.items()), "k int, v int"), f"run {run}")
         assert {r.k: r.v for r in table.current().collect()} == want
     assert len(table._live()) <= 4 and {f"run {i}" for i in range(9)} <= table.applied()
+
+
+def test_ingest_reads_only_new_files_and_counts_repeats_once(spark, tmp_path, feed, monkeypatch):
+    read = []
+    plain = sources_feed.read_bars
+    monkeypatch.setattr(sources_feed, "read_bars", lambda spark, *paths: (read.append(len(paths)), plain(spark, *paths))[1])
+    store = Store(spark, f"{tmp_path}/store")
+    source = f"{tmp_path}/bars.parquet"
+    rows = [(*r[:4], i // 300, r[5]) for i, r in enumerate(feed)]  # batches of many cells
+    runs = [rows[:900], rows[900:1500], rows[800:1000] + [(None, None, None, 1.0, 3, dt.datetime(2025, 1, 1))], rows[1500:]]
+
+    def values(cells) -> set:
+        return {tuple(r) for r in cells.select(*bars.CELL, "value", "batch_id", "received_at", "n_deliveries", "reason").collect()}
+
+    for i, run in enumerate(runs):
+        spark.createDataFrame(run, BARS).coalesce(1).write.mode("append").parquet(source)
+        got = values(CellFeed(store, source).current())
+        spark.catalog.refreshByPath(source)
+        assert got == values(bars.classify_cells(spark.read.parquet(source))), i
+    assert read == [1, 1, 1, 2, 1]  # only the third run, which repeats old batches, looks at older files
+    CellFeed(store, source).current()
+    assert len(read) == 5
+    spark.createDataFrame(runs[0], BARS).write.mode("overwrite").parquet(source)
+    assert values(CellFeed(store, source).current()) == values(bars.classify_cells(spark.read.parquet(source)))

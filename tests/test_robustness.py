@@ -10,8 +10,10 @@ import pandas as pd
 import pytest
 
 from panelkit.operators import backtest, forecast, vintages
+from panelkit.operators.asof import asof_join
 from panelkit.plans import research, robustness
 from panelkit.sources import bars, members
+from panelkit.sources.requests import quotes_as_known
 
 BARS = "ticker string, trade_date date, field string, value double, batch_id bigint, received_at timestamp_ntz"
 DAYS = [dt.date(2023, 1, 2) + dt.timedelta(days=i) for i in range(420) if i % 7 < 5]
@@ -157,3 +159,33 @@ def test_strategies_are_chosen_by_earlier_years_only(spark):
     assert all(changed[y].strategy_id == got[y].strategy_id for y in (2020, 2021)) and changed[2022].strategy_id == 3
     flat = run({k: 0.0 for k in daily})
     assert all((r.strategy_id, r["name"], r.train_sharpe, r.return_pct) == (None, None, None, 0.0) for r in flat.values())
+
+
+def test_asof_join_takes_the_latest_row_in_reach(spark):
+    def at(hour: int) -> dt.datetime:
+        return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
+
+    left = spark.createDataFrame([(1, "a", at(5)), (2, "a", at(9)), (3, "b", at(5)), (4, None, at(5)), (5, "a", None), (6, "a", at(0)), (7, "a", at(30))], "id int, k string, t timestamp_ntz")
+    rows = [("a", at(1), 1.0), ("a", at(5), 2.0), ("a", at(5), 3.0), ("a", at(8), None), ("c", at(1), 4.0), (None, at(1), 5.0), ("a", None, 6.0), ("a", at(20), 7.0)]
+    right = spark.createDataFrame(rows, "k string, at timestamp_ntz, v double")
+    got = {r.id: r.v for r in asof_join(left, right, ["k"], "t", "at", ["v"]).collect()}
+    assert got == {1: 3.0, 2: None, 3: None, 4: None, 5: None, 6: None, 7: 7.0}
+    near = {r.id: r.v for r in asof_join(left, right, ["k"], "t", "at", ["v"], tolerance="9 hours").collect()}
+    assert near == got | {7: None}
+
+
+def test_quotes_use_only_what_had_arrived(spark):
+    rows = made_up_deliveries("ABC", DAYS[:60], 6)
+    asked = [(i, t, dt.datetime.combine(DAYS[10 + i], dt.time(21 if i % 2 else 9))) for i, t in enumerate([["a ", "B", "nosuch"], None, [], ["c", "C", None]] * 15)]
+    requests = spark.createDataFrame(asked, "request_id bigint, tickers array<string>, requested_at timestamp_ntz")
+    universe = spark.createDataFrame([("A",), ("C",)], "ticker string")
+    got = {(r.request_id, r.ticker): (r.quote_date, r.close) for r in quotes_as_known(requests, spark.createDataFrame(rows, BARS), universe).collect()}
+    want = {}
+    for i, tickers, when in asked:
+        for ticker in {t.strip().upper() for t in tickers if t} if tickers is not None else {"A", "C"}:
+            known = {}
+            for r in sorted((r for r in rows if r[0] == ticker and r[5] <= when), key=lambda r: (r[5], r[4])):
+                known[r[1]] = r[3]
+            fit = {d: v for d, v in known.items() if v is not None and v == v and when.date() - dt.timedelta(days=7) <= d <= when.date()}
+            want[i, ticker] = (max(fit), fit[max(fit)]) if fit else (None, None)
+    assert got == want and {(d is None) for d, _ in want.values()} == {True, False}
