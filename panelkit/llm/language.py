@@ -8,6 +8,7 @@ probabilities for each language.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ _SPACE = 32
 
 
 def _letter_table() -> np.ndarray:
-    """For each UTF-16 code unit its lower-case letter, or a space; surrogates count as letters."""
+    """For each UTF-16 code unit its lower-case letter, or a space; surrogates stay, as only letters keep theirs."""
     table = np.full(1 << 16, _SPACE, np.uint16)
     for code in range(1 << 16):
         if 0xD800 <= code < 0xE000:
@@ -39,6 +40,12 @@ def _letter_table() -> np.ndarray:
 
 
 _LETTER = _letter_table()
+_FAR = re.compile("[\U00010000-\U0010ffff]")  # characters that UTF-16 writes as surrogates
+
+
+def _far_letters(text: str) -> str:
+    """The text with spaces in place of far characters, such as emoji, that are no letters."""
+    return _FAR.sub(lambda c: c[0] if c[0].isalpha() else " ", text)
 
 
 def text_grams(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +54,10 @@ def text_grams(data: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.nd
     There is one gram for each letter and each space after a word; a text begins after a space.
     """
     raw = data.tobytes()
-    parts = [raw[a:b].decode("utf-8", "replace").encode("utf-16-le", "surrogatepass") for a, b in zip(text_at[:-1], text_at[1:])]
+    texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(text_at[:-1], text_at[1:])]
+    if len(data) and data.max() >= 0xF0:  # first byte of a far character
+        texts = map(_far_letters, texts)
+    parts = [text.encode("utf-16-le", "surrogatepass") for text in texts]
     edge = " ".encode("utf-16-le")
     char = _LETTER[np.frombuffer(edge + edge.join(parts) + edge, np.uint16)]
     text = np.repeat(np.arange(len(parts)), [len(p) // 2 + 1 for p in parts])

@@ -32,7 +32,7 @@ def test_languages_of_held_out_documents(spark, data_root):
 
 def test_languages_of_odd_rows(spark):
     known = spark.createDataFrame([(i, t, l, 1) for i, (t, l) in enumerate([("the cat and the hat", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("x", None)] * 6)], "doc_id long, text string, lang string, score int")
-    docs = spark.createDataFrame([(1, None), (2, "12 !? "), (None, "the hat"), (3, "Die KATZE"), (3, "日本語")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, "12 !? "), (None, "the hat"), (3, "Die KATZE"), (3, "日本語"), (4, "😀 🎉 12")], "doc_id long, text string")
     rows = [(r.doc_id, r.lang_pred) for r in identify_languages(docs, known).collect()]
-    assert rows[:4] == [(1, "und"), (2, "und"), (None, "en"), (3, "de")] and rows[4][1] in ("en", "de")
+    assert rows[:4] == [(1, "und"), (2, "und"), (None, "en"), (3, "de")] and rows[4][1] in ("en", "de") and rows[5] == (4, "und")
     assert {r.lang_pred for r in identify_languages(docs, known.limit(0)).collect()} == {"und"}
