@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 _HIDDEN = r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
 _BREAKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul"
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title", re.I)
+_LINK, _TARGET = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 _HIDDEN_PART = re.compile(_HIDDEN, re.I | re.S)
 _BREAK = re.compile(rf"</?(?:{_BREAKS})\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
@@ -34,12 +34,34 @@ RECORD = (
 )
 
 
+def _closed(page: str) -> tuple[str, str]:
+    """The page up to its last tag, and the rest. No tag of the first part searches for its end in vain, so time stays linear."""
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
 def visible_text(page: str) -> str:
     """Text that a reader sees, one line for each block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN_PART.sub(" ", page.replace("\r", " ").replace("\n", " "))))
+    page = page.replace("\r", " ").replace("\n", " ") + ">"  # ends a hidden part's unfinished tag
+    tagged, rest = _closed(_HIDDEN_PART.sub(" ", page).removesuffix(">"))
+    text = _TAG.sub("", _BREAK.sub("\n", tagged)) + rest
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(page: str) -> str | None:
+    """The page's title on one line."""
+    page, _ = _closed(page)
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
+def outlinks(page: str) -> list[str]:
+    """Targets of the page's links, each once."""
+    targets = (_TARGET.search(link[0]) for link in _LINK.finditer(_closed(page)[0]))
+    return list(dict.fromkeys(html.unescape(t[1]) for t in targets if t))
+
+
 def digest(block: bytes) -> str:
     """SHA-1 in base 32, as WARC files label it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -53,13 +75,13 @@ def _record_id(source: str, kind: str) -> str:
 def _derived(record: dict) -> Iterator[dict]:
     source, page = record["record_id"] or "", record["payload"] or ""
     text = visible_text(page)
-    title = _TITLE.search(page)
+    title = page_title(page)
     conversion, metadata = (_record_id(source, k) for k in ("conversion", "metadata"))
     headers = [line for line in (record["http_headers"] or "").splitlines() if line.strip()]
-    fields = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
+    fields = [] if title is None else [("title", title)]
     fields += [("http-header", line) for line in headers]
     fields += [("text-characters", len(text)), ("text-digest", digest(text.encode("utf-8", "replace")))]
-    fields += [("outlink", link) for link in dict.fromkeys(map(html.unescape, _LINK.findall(page)))]
+    fields += [("outlink", link) for link in outlinks(page)]
     about = "".join(f"{k}: {v}\r\n" for k, v in fields)
     shared = {"refers_to": record["record_id"], "target_uri": record["target_uri"], "date": record["date"], "source_digest": record["payload_digest"]}
     for own, kind, other, mime, content in (
@@ -97,12 +119,19 @@ def derive_records(responses: DataFrame, id_column: str | None = None) -> DataFr
 
 
 def record_text(header_only: bool = False) -> Column:
-    """A derived record as it stands in a WARC file, built from the columns of ``derive_records``."""
+    """A derived record as it stands in a WARC file, built from the columns of ``derive_records``.
+
+    The source's digest has a field of its own, as the standard one describes the record itself. A conversion
+    names no concurrent record, which the format rules out.
+    """
     fields = {
         "WARC-Type": "warc_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to", "WARC-Concurrent-To": "concurrent_to",
-        "WARC-Target-URI": "target_uri", "WARC-Date": "date", "WARC-Block-Digest": "block_digest", "Content-Type": "content_type",
+        "WARC-Target-URI": "target_uri", "WARC-Date": "date", "WARC-Block-Digest": "block_digest",
+        "WARC-Source-Payload-Digest": "source_digest", "Content-Type": "content_type",
     }
-    lines = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{k}: "), F.col(c), F.lit("\r\n"))).otherwise("") for k, c in fields.items()]
+    named = {c: F.col(c).isNotNull() for c in fields.values()}
+    named["concurrent_to"] &= F.col("warc_type") != "conversion"
+    lines = [F.when(named[c], F.concat(F.lit(f"{k}: "), F.col(c), F.lit("\r\n"))).otherwise("") for k, c in fields.items()]
     length = F.concat(F.lit("Content-Length: "), F.octet_length("content").cast("string"), F.lit("\r\n\r\n"))
     header = F.concat(F.lit("WARC/1.1\r\n"), *lines, length)
     return header if header_only else F.concat(header, F.col("content"), F.lit("\r\n\r\n"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from panelkit.llm.text_trees import changed_paragraphs, fingerprint, likeness
-from panelkit.llm.web_derivatives import derive_records, digest, record_text, visible_text
+from panelkit.llm.web_derivatives import derive_records, digest, outlinks, page_title, record_text, visible_text
 
 
 def test_fingerprints_tell_equality_likeness_and_place(spark):
@@ -41,3 +43,15 @@ def test_records_refer_to_their_response(spark):
     assert "http-header: Server: s\r\n" in about.content and "outlink: /b\r\n" in about.content
     whole = out.select(record_text().alias("t")).first().t
     assert whole.startswith("WARC/1.1\r\nWARC-Type: conversion\r\n") and "Content-Length: 3\r\n\r\nHé\r\n\r\n" in whole
+    assert "WARC-Source-Payload-Digest: sha1:X\r\n" in whole and "Concurrent-To" not in whole
+    assert "WARC-Concurrent-To: " in out.where("warc_type = 'metadata'").select(record_text().alias("t")).first().t
+
+
+def test_broken_pages_take_linear_time():
+    start = time.perf_counter()
+    for part in ("<title>", "<title ", "<a ", "<a href", "<script", "<!--", "</p", "<br ", "<a <b"):
+        for page in (part * 100_000, part * 100_000 + ">"):
+            visible_text(page), page_title(page), outlinks(page)
+    assert time.perf_counter() - start < 20
+    assert page_title("<title>a\n b</TITLE>") == "a b" and page_title("<title>a") is None
+    assert outlinks("<a class=x href='/1?a&amp;b'>x</a><a href=/2><A HREF=\"/2\"><a name=y>") == ["/1?a&b", "/2"]
