@@ -687,7 +687,7 @@ def strategy_grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of every stored strategy specification in one job."""
     daily, specs = grid_returns(Research(spark, data_dir))
     metrics = performance.series_metrics(daily, ["strategy_id"])
-    return metrics.join(F.broadcast(specs.select("strategy_id", "name")), "strategy_id").select(
+    return metrics.join(specs.select("strategy_id", "name"), "strategy_id").select(
         "strategy_id",
         "name",
         "n_days",
@@ -708,7 +708,7 @@ def strategy_grid_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, specs = grid_returns(Research(spark, data_dir))
     curve = performance.growth_curve(daily, ["strategy_id"])
     dd = performance.max_drawdowns(curve, ["strategy_id"])
-    return dd.join(F.broadcast(specs.select("strategy_id", "name")), "strategy_id").select(
+    return dd.join(specs.select("strategy_id", "name"), "strategy_id").select(
         "strategy_id", "name", "n_days", "max_drawdown_pct", "peak_date", "trough_date"
     )
 
