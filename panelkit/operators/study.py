@@ -281,3 +281,42 @@ def study_summary(
         ).alias("kv")
     ).select(F.lit("oversold").alias("section"), "kv.label", "kv.value")
     return hist.unionByName(paired).unionByName(corr).unionByName(bands).unionByName(oversold)
+
+
+def daily_shares(df: DataFrame, x: str, y: str, origin: float, edges: Sequence[float]) -> DataFrame:
+    """Each date's share of a study of ``x`` and ``y``: sums that add up over dates, and extremes.
+
+    ``origin`` is a typical value of ``x``; sums around it keep their digits. ``bands`` holds count and
+    sum of ``y`` for each band of ``x``. Rows without ``x`` are left out.
+    """
+    dx, band = F.col(x) - origin, fixed_bins(x, edges)
+    bands = [F.struct(F.count(F.when(band == b, 1)).alias("n"), F.sum(F.when(band == b, F.col(y)).otherwise(0.0)).alias("total")) for b in range(len(edges) - 1)]
+    return df.where(F.col(x).isNotNull()).groupBy("date").agg(
+        F.count("*").alias("n"), F.sum(dx).alias("x"), F.sum(y).alias("y"), F.sum(dx * dx).alias("xx"), F.sum(F.col(y) * F.col(y)).alias("yy"),
+        F.sum(dx * F.col(y)).alias("xy"), F.struct(F.min(x).alias("x"), F.min(y).alias("y")).alias("low"),
+        F.struct(F.max(x).alias("x"), F.max(y).alias("y")).alias("high"), F.array(*bands).alias("bands"),
+    )
+
+
+def rolling_study(shares: DataFrame, dates: int, bands: Sequence[str], least_range: float = 1e-9) -> DataFrame:
+    """``(date, n, corr, <band means>...)`` over each date and the ``dates - 1`` before it, from :func:`daily_shares`.
+
+    ``corr`` is NULL with fewer than two rows or when either side varies by less than ``least_range``. The
+    window has one row per date, however many rows were studied.
+    """
+    window = Window.orderBy("date").rowsBetween(1 - dates, 0)
+    total = {c: F.sum(c).over(window) for c in ("n", "x", "y", "xx", "yy", "xy")}
+
+    def spread(c: str, a: str, b: str):
+        return total[c] - total[a] * total[b] / total["n"]
+
+    def varies(c: str):
+        return F.max(f"high.{c}").over(window) - F.min(f"low.{c}").over(window) >= least_range
+
+    corr = F.try_divide(spread("xy", "x", "y"), F.sqrt(spread("xx", "x", "x") * spread("yy", "y", "y")))
+    means = [
+        F.try_divide(F.sum(F.col("bands")[i]["total"]).over(window), F.sum(F.col("bands")[i]["n"]).over(window)).alias(name) for i, name in enumerate(bands)
+    ]
+    return shares.where("n > 0").select(
+        "date", total["n"].alias("n"), F.when((total["n"] >= 2) & varies("x") & varies("y"), corr).alias("corr"), *means
+    )

@@ -23,7 +23,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.columns import fixed_bins, threshold_signal
+from panelkit.functions.columns import TRADING_DAYS, fixed_bins, threshold_signal
 from panelkit.operators import backtest as bt
 from panelkit.operators import indicators, panel, performance, returns, study, udf
 from panelkit.sources import bars as bars_source
@@ -31,7 +31,7 @@ from panelkit.sources import csv_panel
 from panelkit.sources import members
 from panelkit.sources import requests as price_requests
 from panelkit.sources.feed import CellFeed
-from panelkit.sources.store import Store, new_attempt_id, source_state
+from panelkit.sources.store import ChangeTable, Store, args_key, new_attempt_id, source_state
 
 # Defaults of the universe history load: full range (end exclusive) and the
 # minimum number of prices a ticker needs.
@@ -796,6 +796,34 @@ def rsi_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.regression(Research(spark, data_dir).rsi, "rsi", "fwd_ret_1d")
 
 
+def rolling_rsi_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator's correlation and band means with the next day's return over the trailing year, day by day.
+
+    Each date's share of the sums is stored. A run reads feature rows only from the date before the earliest
+    one that new deliveries touch; all dates are read again when the members or the panel's tickers change.
+    """
+    r = Research(spark, data_dir)
+    tickers = r.rsi.select("ticker").distinct().agg(F.sum(F.xxhash64("ticker").cast("decimal(38,0)"))).first()[0]
+    panel_of = {"bars": r.path("bars"), "pages": r.state("member_pages"), "tickers": str(tickers), "rsi": RSI_WINDOW}
+    table = ChangeTable(spark, r.store.folder("rsi_study_days", panel_of), ["date"])
+    runs = CellFeed(r.store, r.path("bars")).runs()
+    applied, newest = table.applied(), args_key({"run": runs[-1][0]})
+    if newest not in applied:
+        done = [i for i, (run, _) in enumerate(runs) if args_key({"run": run}) in applied]
+        new = [day for _, day in runs[done[-1] + 1 :] if day is not None] if done else []
+        stored, rows = table.current(), r.rsi
+        if done and new:
+            first = stored.where(F.col("date") < min(new)).agg(F.max("date")).first()[0]
+            if first is not None:
+                stored, rows = stored.where(F.col("date") >= first), rows.where(F.col("date") >= first)
+        shares = study.daily_shares(rows, "rsi", "fwd_ret_1d", 50.0, RSI_EDGES)
+        if stored is not None:  # dates that no longer have rows
+            gone = stored.join(shares, "date", "left_anti").withColumn("n", F.lit(0).cast("bigint"))
+            shares = shares.unionByName(gone)
+        table.commit(shares, newest)
+    return study.rolling_study(table.current(), TRADING_DAYS, ["mean_oversold", "mean_neutral", "mean_overbought"])
+
+
 def rsi_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole indicator study as one long table of labelled figures.
 

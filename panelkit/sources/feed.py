@@ -9,6 +9,7 @@ whose known files changed or disappeared is resolved anew.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from panelkit.sources.bars import CELL, classify_cells, delivery_order, read_bars
 from panelkit.sources.store import ChangeTable, Store, new_attempt_id
 
-RECORD = "path string, size bigint, changed bigint, low bigint, high bigint"
+RECORD = "path string, size bigint, changed bigint, low bigint, high bigint, earliest date"
 
 
 class CellFeed:
@@ -63,9 +64,19 @@ class CellFeed:
         self._read(table, generation, run, [f for f in files if f[0] not in seen], known)
         return table.current()
 
+    def runs(self) -> list[tuple[str, dt.date | None]]:
+        """Every run of the ingest that counts today, in order, with the earliest trading day that it brought."""
+        self.current()
+        generation = self.store.fs.list_dirs(self.root)[-1]
+        records = {r: self._record(generation, r) for _, r, _ in self._table(generation).versions()}
+        return [
+            (f"{generation}/{r}", self.spark.read.schema(RECORD).parquet(path).agg(F.min("earliest")).first()[0])
+            for r, path in records.items() if self.store.fs.exists(path)
+        ]
+
     def _read(self, table: ChangeTable, generation: str, run: str, new: list[tuple], known: list) -> None:
         bars = read_bars(self.spark, *([f[0] for f in new] if known else [self.source]))
-        low, high = bars.agg(F.min("batch_id"), F.max("batch_id")).first()
+        low, high, earliest = bars.agg(F.min("batch_id"), F.max("batch_id"), F.min("trade_date")).first()
         again = [k.path for k in known if low is not None and k.low is not None and k.low <= high and k.high >= low]
         cells = classify_cells(bars)
         if again:
@@ -77,7 +88,7 @@ class CellFeed:
             cells = cells.join(repeated, same, "left").select(*[cells[c] for c in cells.columns if c != "n_deliveries"], counted.alias("n_deliveries"))
         record = self._record(generation, run)
         if not self.store.fs.exists(f"{record}/_SUCCESS"):
-            self.spark.createDataFrame([(*f, low, high) for f in new], RECORD).write.mode("append").parquet(record)
+            self.spark.createDataFrame([(*f, low, high, earliest) for f in new], RECORD).write.mode("append").parquet(record)
         # The partition column leads, so the writer keeps this order instead of re-sorting by ``usable`` alone.
         ordered = cells.withColumn("usable", F.col("reason").isNull()).sortWithinPartitions("usable", "field", "ticker", "trade_date")
         table.commit(ordered, run)

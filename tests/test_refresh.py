@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
 from panelkit.operators import indicators, panel, returns
@@ -14,7 +15,8 @@ from panelkit.sources import feed as sources_feed
 from panelkit.sources.feed import CellFeed
 from panelkit.sources.store import ChangeTable, Store
 from panelkit.streaming.indicators import IndicatorRefresh, IndicatorStream
-from tests.test_robustness import BARS, DAYS, made_up_deliveries
+from panelkit.plans import research
+from tests.test_robustness import BARS, DAYS, made_up_deliveries, write_tables
 
 SETTINGS = {"start": "2023-01-05", "end": "2024-02-10", "min_obs": 60, "window": 3}
 
@@ -114,3 +116,31 @@ def test_ingest_reads_only_new_files_and_counts_repeats_once(spark, tmp_path, fe
     assert len(read) == 5
     spark.createDataFrame(runs[0], BARS).write.mode("overwrite").parquet(source)
     assert values(CellFeed(store, source).current()) == values(bars.classify_cells(spark.read.parquet(source)))
+
+
+def test_rolling_study_adds_new_days_and_replaces_corrected_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(research, "TRADING_DAYS", 40)
+    rows = made_up_deliveries("ABCD", DAYS[:220], 12)
+    cut = dt.datetime.combine(DAYS[200], dt.time(0))
+    write_tables(spark, tmp_path, [r for r in rows if r[5] < cut and r[1] < DAYS[190]], [("L", DAYS[0], "ABCD")])
+    correction = [("B", DAYS[205], "Close", 77.0, 10**6, dt.datetime(2025, 1, 1))]
+    sizes, commits = [], []
+    plain = ChangeTable.commit
+    monkeypatch.setattr(ChangeTable, "commit", lambda table, df, run: ("date" in table.keys and commits.append((df.count(), run)), plain(table, df, run))[1])
+    for more in ([], [r for r in rows if DAYS[190] <= r[1]], correction, []):
+        if more:
+            spark.createDataFrame(more, BARS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/bars.parquet")
+            spark.catalog.refreshByPath(f"{tmp_path}/bars.parquet")
+        got = research.rolling_rsi_study(spark, str(tmp_path)).toPandas().sort_values("date")
+        feats = research.Research(spark, str(tmp_path)).rsi.toPandas().dropna(subset=["rsi"])
+        dates = sorted(set(feats.date))
+        assert got.date.tolist() == dates
+        for i, row in enumerate(got.itertuples()):
+            part = feats[feats.date.isin(dates[max(0, i - 39) : i + 1])]
+            bands = [part[part.rsi <= 30], part[(part.rsi > 30) & (part.rsi <= 70)], part[part.rsi > 70]]
+            want = [len(part), part.rsi.corr(part.fwd_ret_1d) if len(part) > 1 else None, *[b.fwd_ret_1d.mean() for b in bands]]
+            assert np.allclose(np.array(row[2:], float), np.array(want, float), atol=1e-9, equal_nan=True), (i, row, want)
+        sizes.append(len(dates))
+    assert sizes[0] < sizes[1] == sizes[2] == sizes[3]
+    added = [n for n, _ in commits]
+    assert len(added) == 3 and added[0] == sizes[0] and added[1] <= 31 and added[2] <= 16
