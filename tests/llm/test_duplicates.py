@@ -100,6 +100,24 @@ def test_passage_whose_halves_stand_in_other_documents(spark):
     assert {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(docs).collect()} == {frozenset((2, 3))}
 
 
+def test_holders_of_a_whole_passage_meet_among_holders_of_its_parts(spark):
+    passage = prose(50)
+    parts = [passage[:41], passage[9:]] * 6
+    texts = parts[:6] + [passage] + parts[6:] + [passage]
+    docs = spark.createDataFrame([(i, " ".join(prose(40) + t + prose(40))) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(docs).collect()} == {frozenset((6, 13))}
+
+
+def test_passages_of_many_holders_and_of_repeated_ids(spark):
+    shared = prose(70)
+    rows = [(i, " ".join(prose(i % 50) + shared + prose(20))) for i in range(300)]
+    rows += [(7, rows[7][1]), (8, " ".join(prose(900))), (9, "short"), (1000, " ".join(prose(300)))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x for r in found for x in (r.doc_id, r.other_id)} == set(range(300))
+    met = groups([(r.doc_id, r.other_id) for r in found], list(range(300)))
+    assert set(met.values()) == {0} and len(found) < 10 * 300
+
+
 def test_leaks_of_whole_and_slightly_edited_items(spark):
     items = {i: prose(n) for i, n in enumerate([12, 20, 45, 60, 3])}
     longer = list(items[3])
