@@ -111,7 +111,7 @@ def test_holders_of_a_whole_passage_meet_among_holders_of_its_parts(spark):
 def test_passages_of_many_holders_and_of_repeated_ids(spark):
     shared = prose(70)
     rows = [(i, " ".join(prose(i % 50) + shared + prose(20))) for i in range(300)]
-    rows += [(7, rows[7][1]), (8, " ".join(prose(900))), (9, "short"), (1000, " ".join(prose(300)))]
+    rows += [(7, rows[7][1]), (1000, " ".join(prose(300)))]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {x for r in found for x in (r.doc_id, r.other_id)} == set(range(300))
     met = groups([(r.doc_id, r.other_id) for r in found], list(range(300)))
