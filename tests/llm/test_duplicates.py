@@ -118,6 +118,13 @@ def test_passages_of_many_holders_and_of_repeated_ids(spark):
     assert set(met.values()) == {0} and len(found) < 10 * 300
 
 
+def test_texts_that_repeat_themselves_give_few_rows(spark):
+    line = prose(12)
+    docs = spark.createDataFrame([(i, " ".join(prose(5) + line * 20)) for i in range(30)], "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    assert {x for r in found for x in (r.doc_id, r.other_id)} == set(range(30)) and len(found) < 30 * 12
+
+
 def test_leaks_of_whole_and_slightly_edited_items(spark):
     items = {i: prose(n) for i, n in enumerate([12, 20, 45, 60, 3])}
     longer = list(items[3])
