@@ -5,7 +5,8 @@ in documents with one of these values reveal it even after the value is gone. Ho
 from the corpus: with p(e) the share of documents that hold value e and p(e|t) the share among
 documents with word t, the disclosure of e by t is their pointwise mutual information relative to the
 information in e, ``1 - log p(e|t) / log p(e)``: 0 for an unrelated word and 1 for one that occurs with
-e alone. Words at or above a threshold are removed, the values themselves become their kind's name.
+e alone. Words at or above a threshold are removed from every text, also from those without the value,
+which a reader could link to it by the word. The values themselves become their kind's name.
 """
 
 from __future__ import annotations
@@ -29,23 +30,41 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 _WORD = r"\p{L}{3,}+"
+_FILTER_BITS = 22
+_BLOCK = 4096
+_GROUP = 128
 _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
 def _located(text: Column, pattern: Column, kind: str) -> Column:
     """Every match as start, rank of the kind, end and value, in code points."""
     none = F.array().cast(_SPANS)
-    start_at = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), value.alias("value"))
 
     def add(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["gap"])
         end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), piece["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span(start, end, piece["found"]))).alias("spans"))
+
+    def add_group(seen: Column, group: Column) -> Column:
+        at = seen["at"]
+        moved = F.transform(group["spans"], lambda s: span(at + s["start"], at + s["end"], s["value"]))
+        return F.struct((at + group["at"]).alias("at"), F.concat(seen["groups"], F.array(moved)).alias("groups"))
+
+    def located(pieces: Column) -> Column:
+        # an array is copied whenever it grows, so places are counted within groups and the groups then moved
+        groups = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / _GROUP).cast("int")),
+            lambda i: F.aggregate(F.slice(pieces, i * _GROUP + 1, _GROUP), F.struct(F.lit(0).alias("at"), none.alias("spans")), add),
+        )
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("groups"))
+        return F.aggregate(groups, start, add_group, lambda seen: F.flatten(seen["groups"]))
 
     # the text after the last match pairs with no match and is left out
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
-    spans = F.aggregate(F.filter(pieces, lambda p: p["found"].isNotNull()), start_at, add, lambda seen: seen["spans"])
+    spans = F.get(F.transform(F.array(F.filter(pieces, lambda p: p["found"].isNotNull())), located), F.lit(0))
     return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
 
 
@@ -113,17 +132,45 @@ def revealing_terms(hits: DataFrame, corpus: DataFrame, disclosure: float = DISC
 
 
 def _cleaned(text: Column, spans: Column, names: list[str]) -> Column:
-    """The text with each span replaced by the name of its kind."""
+    """The text with each span replaced by the name of its kind.
+
+    Characters are looked up in blocks, as a place far into a text can only be found by counting from its start.
+    """
     names = F.array(*map(F.lit, names))
 
-    def step(seen: Column, span: Column) -> Column:
-        kept = F.concat(seen["out"], F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.get(names, span["rank"]))
-        inside = span["start"] < seen["at"]
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(inside, seen["out"]).otherwise(kept).alias("out"))
+    def replaced(blocks: Column) -> Column:
+        def between(a: Column, b: Column) -> Column:
+            first = F.floor(a / _BLOCK).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(b / _BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), a % _BLOCK + 1, b - a)
+
+        def step(seen: Column, span: Column) -> Column:
+            kept = F.concat(seen["out"], between(seen["at"], span["start"]), F.get(names, span["rank"]))
+            inside = span["start"] < seen["at"]
+            return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(inside, seen["out"]).otherwise(kept).alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(spans, start, step, lambda seen: F.concat(seen["out"], between(seen["at"], F.length(text))))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    # a one-element array binds the blocks, which are then cut once
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), F.lit(0))
+    return F.when(F.size(spans) > 0, F.get(F.transform(F.array(blocks), replaced), F.lit(0))).otherwise(text)
+
+
+def _terms_held(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(key, terms)`` for each of ``texts`` that holds some of ``terms``.
+
+    A bit table of fixed size first leaves out nearly all words that are none of the terms, so that only few are shuffled.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("term"), 64 - _FILTER_BITS)
+    part, bit = F.shiftright(slot, 6).cast("int"), slot.bitwiseAND(F.lit(63)).cast("int")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    parts = terms.groupBy(part.alias("part")).agg(F.bit_or(set_bit).alias("bits"))
+    every = texts.sparkSession.range(1 << (_FILTER_BITS - 6)).select(F.col("id").cast("int").alias("part")).join(parts, "part", "left")
+    table = every.agg(F.sort_array(F.collect_list(F.struct("part", F.coalesce("bits", F.lit(0)).alias("bits"))))["bits"].alias("bits"))
+    words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+    likely = words.where(F.getbit(F.get(table.scalar(), part), bit) == 1)
+    return likely.join(terms, "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def sanitise(
@@ -133,18 +180,20 @@ def sanitise(
     """``(doc_id, spans, clean_text)`` for each row, and a struct ``carried`` of the other columns that it names.
 
     ``spans`` holds start, end (exclusive), value and ``rank``, the place of its kind in ``KINDS``, in code
-    points. Null texts are empty. Rows that repeat an id share its revealing words; a row with a null id
-    is searched by pattern only. Columns that are not named are ignored.
+    points. Null texts are empty. Revealing words go from every row, whether its id is null, repeated or
+    unique. Columns that are not named are ignored.
     """
     rest = [F.struct(*carried).alias("carried")] if carried else []
     source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), *rest)
     found = find_values(source)
     hits = stored(found.where(F.size("spans") > 0).select("id", "text", "spans"))
-    holders = hits.select("id", F.explode("spans.value").alias("value"))
-    telling = holders.join(revealing_terms(hits, source, disclosure), "value").groupBy("id").agg(F.collect_set("term").alias("terms"))
+    telling = stored(revealing_terms(hits, source, disclosure).select("term").distinct())
+    # rows that share a key are searched for each other's words too, which changes nothing: all of these words go everywhere
+    key = F.coalesce("id", F.xxhash64("text")).alias("key")
+    held = _terms_held(source.select(key, "text"), telling)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     terms = F.when(F.col("terms").isNull(), F.array().cast(_SPANS)).otherwise(_located(F.col("text"), pattern, "term"))
-    whole = found.join(telling, "id", "left").withColumn("spans", F.sort_array(F.concat("spans", terms)))
+    whole = found.withColumn("key", key).join(held, "key", "left").withColumn("spans", F.sort_array(F.concat("spans", terms)))
     clean = _cleaned(F.col("text"), F.col("spans"), [*[f"[{k.upper()}]" for k in PATTERNS], ""]).alias("clean_text")
     return whole.select(F.col("id").alias(id_column), "spans", clean, *(["carried"] if carried else []))
 

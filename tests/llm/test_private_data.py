@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from panelkit.llm.private_data import PATTERNS, sanitise, spelled
 
@@ -48,11 +49,14 @@ def test_spans_equal_plain_search(spark):
 def test_words_that_keep_company_with_a_value_go(spark):
     # a made-up person whose name stands beside one address in different sentences
     rows = [(i, f"{w} wrote Quillon at q@mail.example.com about {w}", None) for i, w in enumerate(["tea", "rain", "music", "chess"])]
-    rows += [(i, f"someone wrote about the {i} and tea", "x") for i in range(10, 60)] + [(None, "q@mail.example.com", "x"), (70, "Quillon alone", "x")]
+    rows += [(i, f"someone wrote about the {i} and tea", "x") for i in range(10, 60)]
+    rows += [(None, "q@mail.example.com", "x"), (70, "Quillon alone", "x"), (71, "QUILLON, Quillons", "x"), (71, "no name", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, value string")
-    out = {r.doc_id: r.clean_text for r in sanitise(docs).collect()}
+    rows = sanitise(docs).collect()
+    out = {r.doc_id: r.clean_text for r in rows}
+    assert {r.clean_text for r in rows if r.doc_id == 71} == {", Quillons", "no name"}
     assert out[0] == "tea wrote  at [EMAIL] about tea"
-    assert out[None] == "[EMAIL]" and out[70] == "Quillon alone" and out[10] == rows[4][1]
+    assert out[None] == "[EMAIL]" and out[70] == " alone" and out[10] == "someone wrote about the 10 and tea"
     assert sanitise(docs.limit(0)).count() == 0
 
 
@@ -69,3 +73,11 @@ def test_words_far_from_a_value_and_in_repeated_footers_go(spark):
     out = {r.doc_id: r.clean_text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all("Quillon" not in out[i] and "weather" in out[i] for i in range(4))
     assert all("Brambleby" not in out[i] and "Contact" in out[i] for i in range(10, 14))
+
+
+def test_many_values_in_one_text_are_replaced_in_linear_time(spark):
+    text = "é👍 a@b.example.com " * 16000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    (row,) = sanitise(docs).collect()
+    assert row.clean_text == "é👍 [EMAIL] " * 16000 and time.monotonic() - began < 60
