@@ -86,3 +86,28 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
 
     found = F.get(F.transform(F.array(F.struct(nodes(a).alias("a"), nodes(b).alias("b"))), missing), F.lit(0))
     return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), F.array().cast("array<int>")).otherwise(found)
+
+
+def edited_stretch(a: Column, b: Column) -> Column:
+    """The paragraphs between which two texts differ, as ``(start, end, other_end)``; null when the roots agree.
+
+    Outside places ``start`` to ``end`` (exclusive) of ``a`` and ``start`` to ``other_end`` of ``b`` both hold the same
+    paragraphs in the same order, parted into sections alike. An equal ``start`` and ``end`` tells a pure insertion.
+    """
+
+    def nodes(print_: Column) -> Column:
+        found = F.regexp_extract_all(print_, F.lit(f"[:;,][0-9a-f]{{{_NODE}}}-"), F.lit(0))
+        return F.transform(found, lambda node: F.translate(node, ":", ","))
+
+    def agreeing(x: Column, y: Column) -> Column:
+        first_apart = F.array_position(F.zip_with(x, y, lambda i, j: i.eqNullSafe(j)), False).cast("int")
+        return F.when(first_apart > 0, first_apart - 1).otherwise(F.size(x))
+
+    def located(both: Column) -> Column:
+        x, y = both["a"], both["b"]
+        start = agreeing(x, y)
+        after = F.least(agreeing(F.reverse(x), F.reverse(y)), F.least(F.size(x), F.size(y)) - start)
+        return F.struct(start.alias("start"), (F.size(x) - after).alias("end"), (F.size(y) - after).alias("other_end"))
+
+    found = F.get(F.transform(F.array(F.struct(nodes(a).alias("a"), nodes(b).alias("b"))), located), F.lit(0))
+    return F.when(F.substring(a, 1, 64) != F.substring(b, 1, 64), found)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import time
 
 from pyspark.sql import functions as F
 
-from panelkit.llm.text_trees import changed_paragraphs, fingerprint, likeness
+from panelkit.llm.text_trees import changed_paragraphs, edited_stretch, fingerprint, likeness
 from panelkit.llm.web_derivatives import derive_records, digest, outlinks, page_title, record_text, visible_text
 
 
@@ -20,6 +21,29 @@ def test_fingerprints_tell_equality_likeness_and_place(spark):
     assert out[3].like == 1 and all(0 <= r.like <= 1 for r in out)
 
 
+def plain_stretch(a: str, b: str) -> tuple | None:
+    """The stretch between the longest common beginning and ending, by comparing paragraphs one by one."""
+    x, y = ([(i > 0 and j == 0, p) for i, part in enumerate(t.split("\n\n")) for j, p in enumerate(part.split("\n"))] for t in (a, b))
+    if x == y:
+        return None
+    start = after = 0
+    while start < min(len(x), len(y)) and x[start] == y[start]:
+        start += 1
+    while after < min(len(x), len(y)) - start and x[-1 - after] == y[-1 - after]:
+        after += 1
+    return start, len(x) - after, len(y) - after
+
+
+def test_edits_are_located_between_any_two_small_texts(spark):
+    texts = ["".join(t) for n in range(5) for t in itertools.product("ab\n", repeat=n)]
+    rows = [(a, b) for i, a in enumerate(texts) for b in texts[i % 7 :: 7]] + [("x\nx", "x"), ("a", "a\nb"), ("a\nb", "b\na"), ("a\nb", "a\n\nb")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    out = df.select("a", "b", edited_stretch(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("s")).collect()
+    wrong = [(r.a, r.b, r.s) for r in out if (r.s and tuple(r.s)) != plain_stretch(r.a, r.b)]
+    assert not wrong, wrong[:3]
+    assert [tuple(r.s) for r in out[-4:]] == [(1, 2, 1), (1, 1, 2), (0, 2, 2), (1, 2, 2)]
+
+
 def test_one_word_more_or_less_leaves_most_runs_alike(spark):
     words = [f"word{i * i}" for i in range(400)]
     rows = [(" ".join(words), " ".join(edited)) for edited in (["new", *words], words[1:], words[:9] + ["new"] + words[9:])]
