@@ -34,3 +34,10 @@ def test_coverage_counts_gaps_in_one_pass(spark):
     got = panel.panel_coverage(spark.createDataFrame(rows, "ticker string, date date, close double"))
     assert "unboundedfollowing" not in plan(got)
     assert [tuple(r) for r in got.collect()] == [("A", DAY + dt.timedelta(1), DAY + dt.timedelta(5), 3, 2, False)]
+
+
+def test_cells_are_resolved_without_a_table_of_groups(spark):
+    cells = bars.resolve_cells(deliveries(spark))
+    assert "HashAggregate" not in plan(cells)
+    got = {r.ticker: (r.value, r.batch_id, r.n_deliveries) for r in cells.collect()}
+    assert len(got) == 20 and got["T0"] == (7.0, 2, 2) and got["T1"] == (None, 0, 2) and got["T2"] == (2.0, 1, 1)
