@@ -41,3 +41,11 @@ def test_cells_are_resolved_without_a_table_of_groups(spark):
     assert "HashAggregate" not in plan(cells)
     got = {r.ticker: (r.value, r.batch_id, r.n_deliveries) for r in cells.collect()}
     assert len(got) == 20 and got["T0"] == (7.0, 2, 2) and got["T1"] == (None, 0, 2) and got["T2"] == (2.0, 1, 1)
+
+
+def test_a_large_feed_is_resolved_by_more_tasks(spark, tmp_path, monkeypatch):
+    deliveries(spark).write.parquet(f"{tmp_path}/bars")
+    monkeypatch.setattr(feed, "TASK_ROWS", 1, raising=False)
+    cells = feed.CellFeed(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/bars").current()
+    assert cells.count() == 20
+    assert len({f.rsplit("/", 1)[-1].split("-")[1] for f in cells.inputFiles()}) > 8
