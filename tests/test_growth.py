@@ -49,3 +49,11 @@ def test_a_large_feed_is_resolved_by_more_tasks(spark, tmp_path, monkeypatch):
     cells = feed.CellFeed(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/bars").current()
     assert cells.count() == 20
     assert len({f.rsplit("/", 1)[-1].split("-")[1] for f in cells.inputFiles()}) > 8
+
+
+def test_momentum_deals_rows_by_date_once(spark):
+    rows = [(f"T{t}", DAY, float(t), float(t), float(-t)) for t in range(5)] + [("T0", DAY + dt.timedelta(1), 1.0, 1.0, 1.0)]
+    feats = spark.createDataFrame(rows, "ticker string, date date, fwd_ret_1d double, ret_1d double, ret_2d double")
+    got = research.momentum_returns(feats, (1, 2), 2)
+    assert plan(got).count("Exchange") == 1
+    assert {tuple(r) for r in got.collect()} == {(1, 1, DAY, 1.0), (1, 2, DAY, 3.5), (2, 1, DAY, 3.0), (2, 2, DAY, 0.5)}
