@@ -51,6 +51,12 @@ def test_a_large_feed_is_resolved_by_more_tasks(spark, tmp_path, monkeypatch):
     assert len({f.rsplit("/", 1)[-1].split("-")[1] for f in cells.inputFiles()}) > 8
 
 
+def test_stored_cells_are_well_compressed(spark, tmp_path):
+    deliveries(spark).write.parquet(f"{tmp_path}/bars")
+    cells = feed.CellFeed(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/bars").current()
+    assert all(f.endswith(".zstd.parquet") for f in cells.inputFiles())
+
+
 def test_momentum_deals_rows_by_date_once(spark):
     rows = [(f"T{t}", DAY, float(t), float(t), float(-t)) for t in range(5)] + [("T0", DAY + dt.timedelta(1), 1.0, 1.0, 1.0)]
     feats = spark.createDataFrame(rows, "ticker string, date date, fwd_ret_1d double, ret_1d double, ret_2d double")
