@@ -26,10 +26,18 @@ from panelkit.operators.panel import calendar_index
 
 DATE_COLUMN = "Date"
 
+#: Cells of one part file, which one task gathers and writes.
+FILE_CELLS = 1_000_000
 
-def write_wide_csv(panel: DataFrame, path: str, tickers: Sequence[str], rows_per_file: int = 5000) -> None:
-    """Write ``(ticker, date, close)`` as a wide CSV dataset at ``path``; tickers that are not named are left out."""
+
+def write_wide_csv(panel: DataFrame, path: str, tickers: Sequence[str], rows_per_file: int | None = None) -> None:
+    """Write ``(ticker, date, close)`` as a wide CSV dataset at ``path``; tickers that are not named are left out.
+
+    By default a file has 5000 dates, or as many as ``FILE_CELLS`` allow when there are many tickers.
+    """
     tickers = list(tickers)
+    if rows_per_file is None:
+        rows_per_file = min(5000, max(FILE_CELLS // max(len(tickers), 1), 1))
     if len(set(tickers)) != len(tickers):
         raise ValueError("ticker names must be distinct")
     spark = panel.sparkSession

@@ -63,3 +63,10 @@ def test_momentum_deals_rows_by_date_once(spark):
     got = research.momentum_returns(feats, (1, 2), 2)
     assert plan(got).count("Exchange") == 1
     assert {tuple(r) for r in got.collect()} == {(1, 1, DAY, 1.0), (1, 2, DAY, 3.5), (2, 1, DAY, 3.0), (2, 2, DAY, 0.5)}
+
+
+def test_wide_files_hold_fewer_dates_the_more_tickers_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_panel, "FILE_CELLS", 4, raising=False)
+    csv_panel.write_wide_csv(prices(spark, 2, 6), f"{tmp_path}/wide", ["T0", "T1"])
+    files = sorted(tmp_path.glob("wide/part-*"))
+    assert [len(f.read_text().splitlines()) for f in files] == [3, 3, 3]
