@@ -70,3 +70,9 @@ def test_wide_files_hold_fewer_dates_the_more_tickers_there_are(spark, tmp_path,
     csv_panel.write_wide_csv(prices(spark, 2, 6), f"{tmp_path}/wide", ["T0", "T1"])
     files = sorted(tmp_path.glob("wide/part-*"))
     assert [len(f.read_text().splitlines()) for f in files] == [3, 3, 3]
+
+
+def test_pivot_holds_wide_rows_of_its_own_dates_alone(spark):
+    wide = panel.long_to_wide(prices(spark, 3, 4), ["T0", "T1", "T2"])
+    assert plan(wide).count("Exchange") == 1
+    assert {tuple(r) for r in wide.collect()} == {(DAY + dt.timedelta(d), float(d), 10.0 + d, 20.0 + d) for d in range(4)}
