@@ -6,7 +6,7 @@ import datetime as dt
 
 from panelkit.operators import panel
 from panelkit.plans import research
-from panelkit.sources import bars, csv_panel, feed
+from panelkit.sources import bars, csv_panel, feed, requests
 from panelkit.sources.store import Store
 
 DAY = dt.date(2024, 1, 1)
@@ -76,3 +76,16 @@ def test_pivot_holds_wide_rows_of_its_own_dates_alone(spark):
     wide = panel.long_to_wide(prices(spark, 3, 4), ["T0", "T1", "T2"])
     assert plan(wide).count("Exchange") == 1
     assert {tuple(r) for r in wide.collect()} == {(DAY + dt.timedelta(d), float(d), 10.0 + d, 20.0 + d) for d in range(4)}
+
+
+def test_stored_panels_take_one_row_per_ticker(spark):
+    closes = prices(spark, 3, 6).where("ticker <> 'T1' OR date <> DATE'2024-01-03'").where("ticker = 'T1' OR date <> DATE'2024-01-04'")
+    day = [DAY + dt.timedelta(d) for d in range(7)]
+    sets = [("all", None, day[1], day[5]), ("one", ["T0", "T9"], day[2], day[6]), ("none", ["T0"], day[3], day[4])]
+    args = spark.createDataFrame(sets, "arg_key string, tickers array<string>, start date, end date")
+    panels = requests.build_panels(args, closes, spark.createDataFrame([("T0",), ("T1",)], "ticker string"))
+    assert sorted((r.arg_key, r.ticker) for r in panels.collect()) == [("all", "T0"), ("all", "T1"), ("one", "T0")]
+    got = {(r.arg_key, r.ticker, r.date): r.close for r in requests.panel_rows(panels, requests.price_series(closes)).collect()}
+    want = {("all", "T0", day[d]): c for d, c in zip(range(1, 5), (1.0, 2.0, None, 4.0))}
+    want |= {("all", "T1", day[d]): c for d, c in zip(range(1, 5), (11.0, None, 13.0, 14.0))}
+    assert got == want | {("one", "T0", day[d]): float(d) for d in (2, 4, 5)}
