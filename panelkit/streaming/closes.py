@@ -104,18 +104,21 @@ def stream_runs(
     schema: T.StructType,
     files_per_batch: int = 1,
     transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Read ``landing`` as a file stream and apply each micro-batch, as ``transform`` gives it, to ``target``.
 
-    Files are taken oldest first; the query processes what has arrived and
+    Files are taken oldest first, ``files_per_batch`` at a time or, where it is given, up to ``bytes_per_batch``:
+    every micro-batch has a fixed cost, so many small files should share one. The query processes what has arrived and
     stops (``availableNow``). Progress lives in ``checkpoint``; a micro-batch
     replayed after a stop carries the same run id and is skipped. Run ids hold
     the id that Spark gives each new checkpoint, so a stream that starts afresh
     on an existing table applies everything it reads.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

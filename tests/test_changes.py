@@ -96,6 +96,15 @@ def test_closes_survive_a_new_checkpoint_and_similar_run_names(spark, tmp_path):
     assert {r.ticker for r in stream.current().collect()} == {"A", "B", "C"}
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    rows = spark.createDataFrame([bar(f"T{i}", 2, float(i)) for i in range(12)], BARS)
+    rows.repartition(6, "ticker").write.parquet(f"{tmp_path}/landing/only")
+    stream = CloseUpsert(spark, f"{tmp_path}/stream")
+    stream_runs(spark, f"{tmp_path}/landing", stream, f"{tmp_path}/progress", rows.schema, bytes_per_batch=1 << 30)
+    assert len(stream.table.versions()) == 1
+    assert {r.ticker: r.close for r in stream.current().collect()} == {f"T{i}": float(i) for i in range(12)}
+
+
 def test_wide_files_hold_any_number_of_tickers(spark, tmp_path):
     days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
     prices = spark.range(10_001).select(F.format_string("T%05d", "id").alias("ticker"), F.explode(F.lit(days)).alias("date"), (F.col("id") / 7).alias("close"))
