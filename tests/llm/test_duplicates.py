@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
 from panelkit.llm.benchmark_leaks import benchmark_leaks
 from panelkit.llm.components import connected_components
+from panelkit.llm.lineage import stored
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.repeated_passages import repeated_passages
 
@@ -156,3 +158,19 @@ def test_every_leak_at_the_least_similarity_is_found(spark):
         want.add((i, i))
     found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
+def test_shuffle_files_go_once_a_table_is_stored(spark):
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        files = disk.getAllFiles()
+        names = {files.apply(i).getName() for i in range(files.size())}
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    kept = stored(spark.range(1000).repartition(4, "id"), release=True)
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert kept.count() == 1000
