@@ -209,7 +209,8 @@ def benchmark_leaks(
         F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(half, place * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)).alias("value"))
         for i, (half, place) in enumerate((h, p) for h in ("low", "high") for p in range(_BLOCKS // 2))
     ]
-    met = windows.select("*", F.inline(F.array(*blocks))).join(near, ["size", "block", "value"])
+    # thousands of neighbours for each item: sorted and merged, as a broadcast would gather them all in the driver first
+    met = windows.select("*", F.inline(F.array(*blocks))).join(near.hint("merge"), ["size", "block", "value"])
     met = met.where((_distance("low", "item_low") + _distance("high", "item_high") <= _FARTHEST) & _first_meeting())
     texts = items.select(F.col("id").alias("item_id"), "size", F.col("low").alias("item_low"), F.col("high").alias("item_high"), F.col("runs").alias("item_runs"))
     pairs = met.join(texts, ["item_id", "size", "item_low", "item_high"]).select("id", "item_id", "start", "words", "runs", "item_runs")

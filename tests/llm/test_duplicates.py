@@ -140,6 +140,17 @@ def test_leaks_of_whole_and_slightly_edited_items(spark):
     assert benchmark_leaks(table.limit(0), bench).count() == benchmark_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_neighbours_of_benchmark_items_are_not_gathered_in_the_driver(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    found = benchmark_leaks(
+        spark.createDataFrame([(1, f"before {item} after"), (2, "other words")], "doc_id long, text string"),
+        spark.createDataFrame([(7, item)], "item_id long, text string"),
+    )
+    assert [(r.doc_id, r.item_id, r.start_word) for r in found.collect()] == [(1, 7, 1)]
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [size" in final
+
+
 def test_leak_of_an_item_that_is_longer_than_the_document(spark):
     items = {1: prose(38), 2: prose(30)}
     docs = [(1, " ".join(items[1][:-1])), (2, " ".join(items[2][:20])), (3, " ".join(items[1][:3]))]
