@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelkit.llm import repeated_passages as passages
 from panelkit.llm.benchmark_leaks import benchmark_leaks
 from panelkit.llm.components import connected_components
 from panelkit.llm.lineage import stored
 from panelkit.llm.near_duplicates import near_duplicates
-from panelkit.llm.repeated_passages import repeated_passages
+from panelkit.llm.repeated_passages import PASSAGE, align_chain, may_agree, repeated_passages, similar_stretches
 
 DRAW = random.Random(8)
 WORDS = ["".join(DRAW.choices("abcdefghij", k=5)) for _ in range(3000)]
@@ -127,6 +130,38 @@ def test_texts_that_repeat_themselves_give_few_rows(spark):
     assert {x for r in found for x in (r.doc_id, r.other_id)} == set(range(30)) and len(found) < 30 * 12
 
 
+def test_texts_of_words_shared_by_chance_are_not_fetched(spark, monkeypatch):
+    line, passage = prose(12), prose(50)
+    rows = [(i, " ".join(prose(60) + line + prose(60))) for i in range(40)] + [(i, " ".join(prose(30) + passage + prose(30))) for i in (50, 51)]
+
+    def fetched(*_):
+        def pairs(batches):
+            for batch in batches:
+                found = sorted(set(zip(batch["a"].to_pylist(), batch["b"].to_pylist())))
+                yield pa.RecordBatch.from_pylist([dict(zip(PASSAGE.names, (a, 0, 0, b, 0, 0, 0.0))) for a, b in found], schema=PASSAGE)
+
+        return pairs
+
+    monkeypatch.setattr(passages, "_align", fetched)
+    met = {(r.doc_id, r.other_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (51, 50) in met and len(met) < 10
+
+
+def test_outlines_miss_no_similar_stretch():
+    draw = np.random.default_rng(3)
+    for _ in range(300):
+        a, b = (draw.integers(0, 1 << 16, n) for n in draw.integers(60, 385, 2))
+        n = int(draw.integers(50, 60))
+        i, j = int(draw.integers(0, len(a) - n + 1)), int(draw.integers(0, len(b) - n + 1))
+        b[j : j + n] = a[i : i + n]
+        changed = j + draw.choice(n, int(draw.integers(0, 14)), replace=False)
+        b[changed] = draw.integers(0, 1 << 16, len(changed))
+        at_a, at_b = np.array([i]), np.array([j])
+        bits = [np.append(x & 1, np.zeros(384 - len(x), int)).astype(np.uint8)[None] for x in (a, b)]
+        told = may_agree(*bits, at_a, at_b, np.array([min(len(a) - i, len(b) - j)]), 50, 0.8)[0]
+        assert told or not similar_stretches(align_chain(a, b, at_a, at_b)[2], 50, 0.8)
+
+
 def test_leaks_of_whole_and_slightly_edited_items(spark):
     items = {i: prose(n) for i, n in enumerate([12, 20, 45, 60, 3])}
     longer = list(items[3])
